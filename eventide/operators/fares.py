@@ -84,7 +84,7 @@ def running_hourly_leader(fares: DataFrame) -> DataFrame:
     """
     hourly = hourly_tips(fares)
     ranked = running_aggregates(
-        hourly, ["window_end_ms"], [F.col("driver_id").asc()],
+        hourly, ["window_end_ms"], ["driver_id"],
         {"_lead": ("max", F.struct(F.col("tip_sum"), (-F.col("driver_id")).alias("neg")))})
     return ranked.select("window_end_ms", "driver_id", "tip_sum",
                          (-F.col("_lead.neg")).alias("leader_driver_id"),

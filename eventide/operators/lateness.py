@@ -71,7 +71,7 @@ def late_fares(fares: DataFrame, delay_seconds: int = 0) -> DataFrame:
     late = flagged.where(F.col("is_late"))
     by_arrival = fares.groupBy("ingest_time").agg(F.max("start_time").alias("_latest_start"))
     wanted = by_arrival.join(late.select("ingest_time").distinct(), "ingest_time", "left_semi")
-    marks = running_aggregates(by_arrival, [], [F.col("ingest_time").asc()],
+    marks = running_aggregates(by_arrival, [], ["ingest_time"],
                                {"_mark": ("max", F.col("_latest_start"))}, exclusive=True)
     marks = marks.join(wanted.select("ingest_time"), "ingest_time", "left_semi")
     delay_us = int(delay_seconds) * 1_000_000

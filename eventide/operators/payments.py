@@ -25,7 +25,7 @@ def fraud_alerts(txns: DataFrame, small: float = 1.0, large: float = 500.0,
     gap has expired). Accounts are split into balanced blocks, so a very busy
     account never lands in a single task.
     """
-    seq = neighbors(unique_txns(txns), ["account_id"], [F.col("txn_id").asc()],
+    seq = neighbors(unique_txns(txns), ["account_id"], ["txn_id"],
                     ["txn_id", "ts", "amount"], previous="_prev")
     cond = (F.col("_prev.amount") < F.lit(small)) & (F.col("amount") > F.lit(large))
     if within_seconds is not None:

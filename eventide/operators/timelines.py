@@ -25,7 +25,7 @@ def running_event_counts(rides: DataFrame) -> DataFrame:
     """
     tagged = rides.withColumn("_arrival", arrival_tiebreak())
     counted = running_aggregates(
-        tagged, ["driver_id"], [F.col("ingest_time").asc(), F.col("_arrival").asc()],
+        tagged, ["driver_id"], ["ingest_time", "_arrival"],
         {"event_count": ("count", None)})
     return counted.drop("_arrival")
 
@@ -36,8 +36,7 @@ def ride_event_order(rides: DataFrame) -> DataFrame:
               .where(F.col("event_time").isNotNull())
               .select("driver_id", "ride_id", "is_start", "event_time")
               .withColumn("_arrival", arrival_tiebreak()))
-    order = [F.col("event_time").asc(), F.col("is_start").desc(), F.col("ride_id").asc(),
-             F.col("_arrival").asc()]
+    order = ["event_time", ~F.col("is_start"), "ride_id", "_arrival"]
     numbered = running_aggregates(events, ["driver_id"], order, {"position": ("count", None)})
     return numbered.select("driver_id", "position", "ride_id", "is_start", "event_time")
 
@@ -49,7 +48,7 @@ def running_longest_ride(rides: DataFrame) -> DataFrame:
         "minutes", whole_minutes_between("start_time", "end_time"))
     running = running_aggregates(
         ends.select("ride_id", "start_cell", "minutes", "ingest_time"), ["start_cell"],
-        [F.col("ingest_time").asc(), F.col("ride_id").asc()],
+        ["ingest_time", "ride_id"],
         {"longest_so_far": ("max", F.col("minutes"))}, frame="range")
     return running.select("ride_id", "start_cell", "minutes", "longest_so_far")
 
@@ -64,7 +63,7 @@ def driver_shifts(rides: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     ends = rides.where(~F.col("is_start") & F.col("end_time").isNotNull())
     trips = latest_by(ends, "ride_id", "ingest_time",
                       ["ride_id", "ingest_time", "driver_id", "start_time", "end_time"])
-    order = [F.col("start_time").asc(), F.col("ride_id").asc()]
+    order = ["start_time", "ride_id"]
     with_prev = running_aggregates(trips, ["driver_id"], order,
                                    {"_prev_end": ("max", F.col("end_time"))},
                                    exclusive=True, keep_blocks=True)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, export, matching, rides as ops, timelines
 from ..sources import read_fares, read_rides
+from .sql_fragments import (RIDE_IN_BOX, cell, d, event_time, hour_start, in_box, valid,
+                            whole_minutes, whole_seconds)
 
 
 def ride_cleansing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +160,176 @@ def write_city_rides_by_cell(spark: SparkSession, data_dir: str, out_path: str)
     """
     city_rides_by_cell(spark, data_dir).repartition("start_cell").write.partitionBy(
         "start_cell").mode("errorifexists").parquet(out_path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the feeds), used as test oracles.
+
+_RIDE_COLS = ("ride_id, is_start, start_time, end_time, start_lon, start_lat, end_lon, end_lat, "
+              "passenger_cnt, taxi_id, driver_id, ingest_time")
+_CITY_ENDS = f"SELECT * FROM taxi_rides WHERE NOT is_start AND {RIDE_IN_BOX}"
+
+RIDE_CLEANSING_SQL = f"SELECT {_RIDE_COLS} FROM taxi_rides WHERE {RIDE_IN_BOX}"
+
+RIDE_CELLS_SQL = (f"SELECT {_RIDE_COLS}, {cell('start_lon', 'start_lat')} AS start_cell, "
+                  f"{cell('end_lon', 'end_lat')} AS end_cell FROM taxi_rides")
+
+CITY_RIDE_CELLS_SQL = RIDE_CELLS_SQL + f" WHERE {RIDE_IN_BOX}"
+
+RIDE_DURATIONS_SQL = (f"SELECT ride_id, {cell('start_lon', 'start_lat')} AS start_cell, "
+                      f"{whole_minutes('start_time', 'end_time')} AS minutes FROM ({_CITY_ENDS})")
+
+LONGEST_RIDE_BY_CELL_SQL = (f"SELECT start_cell, max(minutes) AS max_minutes FROM ({RIDE_DURATIONS_SQL}) "
+                            "GROUP BY start_cell")
+
+RUNNING_LONGEST_RIDE_SQL = f"""
+SELECT ride_id, start_cell, minutes,
+       max(minutes) OVER (PARTITION BY start_cell ORDER BY ingest_time, ride_id
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS longest_so_far
+FROM (SELECT ride_id, ingest_time, {cell('start_lon', 'start_lat')} AS start_cell,
+             {whole_minutes('start_time', 'end_time')} AS minutes FROM ({_CITY_ENDS}))
+"""
+
+GEOFENCE_SUMMARY_SQL = f"""
+SELECT {in_box('start_lon', 'start_lat')} AS start_inside, {in_box('end_lon', 'end_lat')} AS end_inside,
+       count(*) AS events FROM taxi_rides GROUP BY 1, 2
+"""
+
+_CITY_PICKUPS = f"SELECT *, {cell('start_lon', 'start_lat')} AS cell FROM taxi_rides " \
+                f"WHERE is_start AND {in_box('start_lon', 'start_lat')}"
+
+PICKUPS_BY_CELL_SQL = f"SELECT cell, count(*) AS pickups FROM ({_CITY_PICKUPS}) GROUP BY cell"
+
+CELL_PICKUP_MAP_SQL = f"""
+SELECT cell,
+       CAST(-(74.05::DOUBLE - CAST(cell % 250 AS DOUBLE) * 0.0014::DOUBLE - 0.0007::DOUBLE) AS FLOAT) AS center_lon,
+       CAST(41.0::DOUBLE - CAST((cell - cell % 250) // 250 AS DOUBLE) * 0.00125::DOUBLE - 0.000625::DOUBLE AS FLOAT)
+         AS center_lat,
+       pickups
+FROM ({PICKUPS_BY_CELL_SQL})
+"""
+
+CELL_TO_CELL_FLOWS_SQL = f"""
+SELECT {cell('start_lon', 'start_lat')} AS start_cell, {cell('end_lon', 'end_lat')} AS end_cell,
+       count(DISTINCT ride_id) AS rides
+FROM ({_CITY_ENDS}) GROUP BY 1, 2
+"""
+
+RIDE_DISTANCES_SQL = f"""
+SELECT ride_id, driver_id,
+       110.25 * sqrt(pow(CAST(start_lat - end_lat AS DOUBLE), 2)
+                     + pow(CAST(start_lon - end_lon AS DOUBLE) * cos({d('end_lat')}), 2)) AS distance_km
+FROM taxi_rides
+WHERE NOT is_start AND {valid('start_lon')} AND {valid('start_lat')} AND {valid('end_lon')} AND {valid('end_lat')}
+"""
+
+RIDES_NEAR_POINT_SQL = f"""
+SELECT ride_id, is_start, driver_id, distance_km FROM (
+  SELECT ride_id, is_start, driver_id,
+         110.25 * sqrt(pow(CAST(CAST(40.758 AS FLOAT) - plat AS DOUBLE), 2)
+                       + pow(CAST(CAST(-73.9855 AS FLOAT) - plon AS DOUBLE) * cos({d('plat')}), 2)) AS distance_km
+  FROM (SELECT *, CASE WHEN is_start THEN start_lon ELSE end_lon END AS plon,
+                  CASE WHEN is_start THEN start_lat ELSE end_lat END AS plat FROM taxi_rides)
+  WHERE {valid('plon')} AND {valid('plat')})
+WHERE distance_km <= 1.0
+"""
+
+RIDE_DIRECTIONS_SQL = f"""
+SELECT heading, count(*) AS rides FROM (
+  SELECT CASE WHEN dlat = 0 AND dlon = 0 THEN 359
+              ELSE CAST(trunc(degrees(atan2(dlat, dlon * cos({d('start_lat')})))) AS INTEGER) + 179 END AS heading
+  FROM (SELECT *, CAST(end_lat - start_lat AS DOUBLE) AS dlat, CAST(end_lon - start_lon AS DOUBLE) AS dlon
+        FROM ({_CITY_ENDS})))
+GROUP BY heading
+"""
+
+HOURLY_CITY_DEMAND_SQL = f"""
+SELECT {hour_start('start_time')} AS hour_start, count(DISTINCT ride_id) AS rides,
+       avg(CAST(passenger_cnt AS DOUBLE)) AS avg_passengers
+FROM (SELECT DISTINCT {_RIDE_COLS} FROM taxi_rides WHERE is_start AND {in_box('start_lon', 'start_lat')})
+GROUP BY 1
+"""
+
+IMPLAUSIBLE_RIDES_SQL = f"""
+SELECT ride_id, driver_id, duration_s, distance_km FROM (
+  SELECT ride_id, driver_id, {whole_seconds('start_time', 'end_time')} AS duration_s,
+         110.25 * sqrt(pow({d('start_lat')} - {d('end_lat')}, 2)
+                       + pow(({d('start_lon')} - {d('end_lon')}) * cos(radians({d('end_lat')})), 2)) AS distance_km
+  FROM (SELECT DISTINCT {_RIDE_COLS} FROM taxi_rides
+        WHERE NOT is_start AND {valid('start_lon')} AND {valid('start_lat')} AND {valid('end_lon')}
+              AND {valid('end_lat')}))
+WHERE (duration_s <= 0 AND distance_km > 0.1) OR (duration_s > 0 AND distance_km / (duration_s / 3600.0) > 120)
+"""
+
+DRIVER_EVENT_COUNTS_SQL = "SELECT driver_id, count(*) AS events FROM taxi_rides GROUP BY driver_id"
+
+RIDE_COUNT_SQL = """
+SELECT driver_id, row_number() OVER (PARTITION BY driver_id ORDER BY ingest_time) AS event_count
+FROM taxi_rides
+"""
+
+RIDE_EVENT_ORDER_SQL = f"""
+SELECT driver_id,
+       row_number() OVER (PARTITION BY driver_id ORDER BY event_time, is_start DESC, ride_id) AS position,
+       ride_id, is_start, event_time
+FROM (SELECT driver_id, ride_id, is_start, {event_time()} AS event_time FROM taxi_rides)
+WHERE event_time IS NOT NULL
+"""
+
+DRIVER_SHIFTS_SQL = """
+WITH ends AS (
+  SELECT ride_id, driver_id, start_time, end_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC, driver_id DESC,
+                                 start_time DESC, end_time DESC) AS rn
+    FROM taxi_rides WHERE NOT is_start AND end_time IS NOT NULL) WHERE rn = 1),
+flagged AS (
+  SELECT *, max(end_time) OVER (PARTITION BY driver_id ORDER BY start_time, ride_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM ends),
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR epoch_us(start_time) > epoch_us(prev_end) + 1800000000
+                     THEN 1 ELSE 0 END)
+              OVER (PARTITION BY driver_id ORDER BY start_time, ride_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift
+  FROM flagged)
+SELECT driver_id, min(start_time) AS shift_start, max(end_time) AS shift_end, count(*) AS rides
+FROM numbered GROUP BY driver_id, shift
+"""
+
+UNMATCHED_RIDE_EVENTS_SQL = f"""
+SELECT {_RIDE_COLS} FROM (
+  SELECT *, count(*) OVER (PARTITION BY ride_id) AS n,
+         row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) AS rn
+  FROM taxi_rides)
+WHERE n % 2 = 1 AND rn = 1
+"""
+
+UPSERT_TRIPS_SQL = """
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) rn
+                          FROM taxi_rides WHERE is_start) WHERE rn = 1),
+     e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) rn
+                          FROM taxi_rides WHERE NOT is_start) WHERE rn = 1),
+     ids AS (SELECT DISTINCT ride_id FROM taxi_rides)
+SELECT ids.ride_id,
+       coalesce(s.driver_id, e.driver_id) AS driver_id, coalesce(s.taxi_id, e.taxi_id) AS taxi_id,
+       CASE WHEN s.ride_id IS NOT NULL THEN s.start_time ELSE e.start_time END AS start_time,
+       e.end_time AS end_time,
+       CASE WHEN s.ride_id IS NOT NULL THEN s.start_lon ELSE e.start_lon END AS start_lon,
+       CASE WHEN s.ride_id IS NOT NULL THEN s.start_lat ELSE e.start_lat END AS start_lat,
+       CASE WHEN e.ride_id IS NOT NULL THEN e.end_lon ELSE s.end_lon END AS end_lon,
+       CASE WHEN e.ride_id IS NOT NULL THEN e.end_lat ELSE s.end_lat END AS end_lat,
+       CASE WHEN s.ride_id IS NOT NULL THEN s.passenger_cnt ELSE e.passenger_cnt END AS passenger_cnt,
+       s.ride_id IS NOT NULL AS has_start, e.ride_id IS NOT NULL AS has_end
+FROM ids LEFT JOIN s ON ids.ride_id = s.ride_id LEFT JOIN e ON ids.ride_id = e.ride_id
+"""
+
+LONG_RIDE_ALERTS_SQL = """
+WITH first_start AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time) AS rn
+                 FROM taxi_rides WHERE is_start) WHERE rn = 1)
+SELECT f.ride_id, f.driver_id, f.taxi_id, f.start_time FROM first_start f
+WHERE NOT EXISTS (SELECT 1 FROM taxi_rides e WHERE e.ride_id = f.ride_id AND NOT e.is_start
+                  AND e.end_time IS NOT NULL AND epoch_us(e.end_time) <= epoch_us(f.start_time) + 7200000000)
+"""
+
+LONG_RIDES_BY_DRIVER_SQL = f"SELECT driver_id, count(*) AS alerts FROM ({LONG_RIDE_ALERTS_SQL}) GROUP BY driver_id"

@@ -22,7 +22,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -64,9 +64,10 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: fl
     """Multiset equality of Spark and DuckDB rows, floats within ``tol``."""
     cols = spark_df.columns
     got = sorted(spark_rows(spark_df), key=_key)
-    want_df = con.execute(sql).df()
-    assert list(want_df.columns) == cols, (list(want_df.columns), cols)
-    want = sorted(_rows(want_df), key=_key)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert names == cols, (names, cols)
+    want = sorted([tuple(_norm_value(v) for v in r) for r in cur.fetchall()], key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert all(_close(a, b, tol) for a, b in zip(g, w)), f"{g} != {w}"
