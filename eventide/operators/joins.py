@@ -62,7 +62,6 @@ def _items(rides: DataFrame, fares: DataFrame) -> DataFrame:
     counted = items.groupBy("ride_id", "kind", "ingest_time", "ride", "fare").agg(
         F.count(F.lit(1)).alias("_n"))
     return (counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_n"), F.lit(2)))))
-            .withColumn("_h", F.xxhash64("ride", "fare"))
             .drop("_n"))
 
 
@@ -70,11 +69,12 @@ def _paired_sequence(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Items with their pairing state, following a one-slot-per-side matcher.
 
     Per ride id, items are ordered by ingest time, rides before fares on equal
-    times. An item waits if the slot was empty or it is of the same kind as the
+    times, and differing items of one kind arriving at the same instant by
+    their field values (nulls first), so re-runs agree. An item waits if the slot was empty or it is of the same kind as the
     item before; otherwise it completes a pair with the waiting item. Within a
     run of alternating kinds the items therefore pair 1-2, 3-4, ...
     """
-    w = Window.partitionBy("ride_id").orderBy("ingest_time", "kind", "_h", "_copy")
+    w = Window.partitionBy("ride_id").orderBy("ingest_time", "kind", "ride", "fare", "_copy")
     seq = _items(rides, fares).select(
         "*",
         F.row_number().over(w).alias("_pos"),

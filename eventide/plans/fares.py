@@ -60,3 +60,45 @@ SELECT window_end_ms, driver_id, tip_sum FROM (
   SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY tip_sum DESC, driver_id) AS rn
   FROM ({HOURLY_TIPS_SQL}) h) WHERE rn = 1
 """
+
+LATEST_FARES_SQL = """
+SELECT ride_id, taxi_id, driver_id, start_time, payment_type, tip, tolls, total_fare, ingest_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC, taxi_id DESC NULLS LAST,
+         driver_id DESC NULLS LAST, start_time DESC NULLS LAST, payment_type DESC NULLS LAST,
+         tip DESC NULLS LAST, tolls DESC NULLS LAST, total_fare DESC NULLS LAST) AS rn
+  FROM taxi_fares) WHERE rn = 1
+"""
+
+RUNNING_HOURLY_LEADER_SQL = f"""
+SELECT window_end_ms, driver_id, tip_sum,
+       -arg_max(-driver_id, (tip_sum, -driver_id)) OVER w AS leader_driver_id,
+       max(tip_sum) OVER w AS leader_tip_sum
+FROM ({HOURLY_TIPS_SQL})
+WINDOW w AS (PARTITION BY window_end_ms ORDER BY driver_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CORRECTED_HOURLY_MAX_TIPS_SQL = HOURLY_MAX_TIPS_SQL.replace(
+    "FROM taxi_fares", f"FROM ({LATEST_FARES_SQL})")
+
+DAILY_TOP_TIP_DRIVERS_SQL = """
+SELECT day, CAST(rank AS INTEGER) AS rank, driver_id, tip_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY tip_sum DESC, driver_id) AS rank FROM (
+    SELECT CAST(make_timestamp(epoch_us(start_time)) AS DATE) AS day, driver_id,
+           round(sum(CAST(tip AS DOUBLE)), 2) AS tip_sum
+    FROM taxi_fares WHERE tip IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+"""
+
+DRIVER_DAILY_EARNINGS_SQL = f"""
+SELECT driver_id, CAST(make_timestamp(epoch_us(start_time)) AS DATE) AS day, count(*) AS fares,
+       round(sum(CAST(tip AS DOUBLE)), 2) AS tip_sum, round(sum(CAST(tolls AS DOUBLE)), 2) AS tolls_sum,
+       round(sum(CAST(total_fare AS DOUBLE)), 2) AS total_sum
+FROM ({LATEST_FARES_SQL}) GROUP BY 1, 2
+"""
+
+PAYMENT_MIX_HOURLY_SQL = """
+SELECT make_timestamp(epoch_us(start_time) // 3600000000 * 3600000000) AS hour_start,
+       upper(trim(payment_type)) AS payment_type, count(*) AS fares,
+       round(sum(CAST(total_fare AS DOUBLE)), 2) AS total
+FROM taxi_fares GROUP BY 1, 2
+"""

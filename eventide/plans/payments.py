@@ -26,3 +26,32 @@ def alerts_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and day: transactions, net amount, largest charge."""
     return ops.account_daily_spend(read_txns(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named after the feeds), used as test oracles.
+_SEQUENCED_TXNS = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM account_txns ORDER BY txn_id),
+s AS (SELECT *, lag(amount) OVER w AS prev_amount, lag(ts) OVER w AS prev_ts,
+             lag(txn_id) OVER w AS prev_txn_id, row_number() OVER w > 1 AS has_prev
+      FROM t WINDOW w AS (PARTITION BY account_id ORDER BY txn_id))
+"""
+
+FRAUD_ALERTS_SQL = _SEQUENCED_TXNS + """
+SELECT account_id, txn_id, ts, amount FROM s WHERE has_prev AND prev_amount < 1 AND amount > 500
+"""
+
+FRAUD_ALERTS_WITHIN_SQL = _SEQUENCED_TXNS + """
+SELECT account_id, txn_id, ts, amount, prev_txn_id FROM s
+WHERE has_prev AND prev_amount < 1 AND amount > 500 AND epoch_us(ts) < epoch_us(prev_ts) + 60000000
+"""
+
+ALERTS_PER_ACCOUNT_SQL = f"""
+SELECT account_id, count(*) AS alerts, min(ts) AS first_alert_ts, max(ts) AS last_alert_ts
+FROM ({FRAUD_ALERTS_SQL}) GROUP BY account_id
+"""
+
+ACCOUNT_DAILY_SPEND_SQL = """
+SELECT account_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, count(*) AS txns,
+       round(sum(amount), 2) AS net_amount, max(amount) AS max_amount
+FROM (SELECT DISTINCT ON (txn_id) * FROM account_txns ORDER BY txn_id) GROUP BY 1, 2
+"""
