@@ -2,7 +2,7 @@
 
 from .schemas import (FARE_COLUMNS, FARE_SCHEMA, LINE_SCHEMA, PERSON_SCHEMA,
                       RIDE_COLUMNS, RIDE_SCHEMA, TXN_SCHEMA, WORD_SCHEMA)
-from .tables import (CONTROL, FARES, LINES, PERSONS, RIDES, TXNS, WORDS,
+from .tables import (CONTROL, FARES, LINES, PERSONS, RIDES, TXNS, WORDS, feed_stream,
                      read_control, read_fares, read_lines, read_persons,
                      read_rides, read_table, read_txns, read_words,
                      stream_table, table_path)
@@ -10,7 +10,7 @@ from .tables import (CONTROL, FARES, LINES, PERSONS, RIDES, TXNS, WORDS,
 __all__ = [
     "FARE_COLUMNS", "FARE_SCHEMA", "LINE_SCHEMA", "PERSON_SCHEMA", "RIDE_COLUMNS",
     "RIDE_SCHEMA", "TXN_SCHEMA", "WORD_SCHEMA", "CONTROL", "FARES", "LINES",
-    "PERSONS", "RIDES", "TXNS", "WORDS", "read_control", "read_fares",
+    "PERSONS", "RIDES", "TXNS", "WORDS", "feed_stream", "read_control", "read_fares",
     "read_lines", "read_persons", "read_rides", "read_table", "read_txns",
     "read_words", "stream_table", "table_path",
 ]

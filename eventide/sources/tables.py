@@ -55,6 +55,20 @@ def stream_table(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
+def feed_stream(spark: SparkSession, data_dir: str, table: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one feed stored as a single ``<table>.parquet`` file inside ``data_dir``.
+
+    Files of other feeds in the same folder are skipped by a name filter; new
+    files with the same name in sub-folders are not picked up, so for a live
+    feed point :func:`stream_table` at the feed's own folder instead.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(data_dir)
+
+
 def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RIDES)
 
