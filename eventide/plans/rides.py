@@ -333,3 +333,12 @@ WHERE NOT EXISTS (SELECT 1 FROM taxi_rides e WHERE e.ride_id = f.ride_id AND NOT
 """
 
 LONG_RIDES_BY_DRIVER_SQL = f"SELECT driver_id, count(*) AS alerts FROM ({LONG_RIDE_ALERTS_SQL}) GROUP BY driver_id"
+
+
+def ride_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """START events only: the ride side of every ride/fare join."""
+    from pyspark.sql import functions as F
+    return read_rides(spark, data_dir).where(F.col("is_start"))
+
+
+RIDE_STARTS_SQL = f"SELECT {_RIDE_COLS} FROM taxi_rides WHERE is_start"

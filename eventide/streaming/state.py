@@ -130,8 +130,22 @@ PAIR_OUTPUT = T.StructType([T.StructField("ride_id", T.LongType())]
                            + [T.StructField(n, t) for n, t in ITEM_FIELDS if n != "fare_driver_id"])
 
 
-def _nullable(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+def _typed(v, dtype: T.DataType):
+    """A pandas cell as a plain Python value of the Spark type (pandas widens nullable ints to float)."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return int(v)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return float(v)
+    if isinstance(dtype, T.BooleanType):
+        return bool(v)
+    if isinstance(dtype, T.TimestampType):
+        return pd.Timestamp(v).to_pydatetime()
+    return v
+
+
+_ITEM_TYPES = dict(ITEM_FIELDS)
 
 
 def slot_matcher(key, chunks, state: GroupState):
@@ -142,8 +156,8 @@ def slot_matcher(key, chunks, state: GroupState):
     for row in batch.to_dict("records"):
         if waiting is not None and waiting["kind"] != row["kind"]:
             ride, fare = (waiting, row) if waiting["kind"] == 0 else (row, waiting)
-            out.append([key[0]] + [_nullable(ride[n]) for n in RIDE_PART]
-                       + [_nullable(fare[n]) for n in FARE_PART if n != "fare_driver_id"])
+            out.append([key[0]] + [_typed(ride[n], _ITEM_TYPES[n]) for n in RIDE_PART]
+                       + [_typed(fare[n], _ITEM_TYPES[n]) for n in FARE_PART if n != "fare_driver_id"])
             waiting = None
         else:
             waiting = row
@@ -151,7 +165,7 @@ def slot_matcher(key, chunks, state: GroupState):
         if state.exists:
             state.remove()
     else:
-        state.update(tuple(_nullable(waiting[n]) for n in PAIR_STATE.fieldNames()))
+        state.update(tuple(_typed(waiting[f.name], f.dataType) for f in PAIR_STATE.fields))
     if out:
         yield pd.DataFrame(out, columns=PAIR_OUTPUT.fieldNames())
 
