@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,17 +54,50 @@ def _valid(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
-def in_box(lon: str | Column, lat: str | Column, box: Box = CITY_BOX) -> Column:
+def float_bounds(low: float, high: float) -> tuple[float, float]:
+    """The float range holding exactly the floats whose double value lies in [low, high].
+
+    Comparing a float column with these float bounds gives the same answer as
+    widening it to double and comparing with the decimal bounds, but keeps the
+    comparison on the stored type, so Parquet can skip row groups with it.
+    """
+    lo = np.float32(low)
+    if float(lo) < low:
+        lo = np.nextafter(lo, np.float32(np.inf))
+    hi = np.float32(high)
+    if float(hi) > high:
+        hi = np.nextafter(hi, np.float32(-np.inf))
+    return float(lo), float(hi)
+
+
+def in_box(lon: str | Column, lat: str | Column, box: Box = CITY_BOX, float_input: bool = True) -> Column:
     """True when the point lies in ``box`` (bounds inclusive); null or NaN gives false.
 
-    The float is widened to double first, so the floats written -74.05 and
-    -73.7 fall just outside the city box while 40.5 and 41.0 are inside.
+    The test is that of the float widened to double against the decimal
+    bounds, so the floats written -74.05 and -73.7 fall just outside the city
+    box while 40.5 and 41.0 are inside. For float columns (the default) it is
+    evaluated against the equivalent float bounds (:func:`float_bounds`),
+    which Parquet can push down; NaN fails both ways since it compares above
+    every bound. A null coordinate gives null, which a filter drops; use
+    :func:`in_box_flag` for a never-null column.
     """
-    lon_d, lat_d = _d(lon), _d(lat)
-    inside = (_valid(lon_d) & _valid(lat_d)
-              & lon_d.between(F.lit(box.lon_min), F.lit(box.lon_max))
-              & lat_d.between(F.lit(box.lat_min), F.lit(box.lat_max)))
-    return F.coalesce(inside, F.lit(False))
+    if float_input:
+        lon_lo, lon_hi = float_bounds(box.lon_min, box.lon_max)
+        lat_lo, lat_hi = float_bounds(box.lat_min, box.lat_max)
+        lon_c, lat_c = _c(lon), _c(lat)
+        inside = (lon_c.between(F.lit(lon_lo).cast("float"), F.lit(lon_hi).cast("float"))
+                  & lat_c.between(F.lit(lat_lo).cast("float"), F.lit(lat_hi).cast("float")))
+    else:
+        lon_d, lat_d = _d(lon), _d(lat)
+        inside = (_valid(lon_d) & _valid(lat_d)
+                  & lon_d.between(F.lit(box.lon_min), F.lit(box.lon_max))
+                  & lat_d.between(F.lit(box.lat_min), F.lit(box.lat_max)))
+    return inside
+
+
+def in_box_flag(lon: str | Column, lat: str | Column, box: Box = CITY_BOX) -> Column:
+    """:func:`in_box` as a never-null boolean (null or NaN coordinates give false)."""
+    return F.coalesce(in_box(lon, lat, box), F.lit(False))
 
 
 def ride_in_box(box: Box = CITY_BOX) -> Column:

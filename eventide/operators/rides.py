@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import (ALL_COORDS, CITY_BOX, Box, cell_center_lat,
                              cell_center_lon, coords_valid, grid_cell,
-                             heading, in_box, planar_distance_km, ride_in_box)
+                             heading, in_box, in_box_flag, planar_distance_km,
+                             ride_in_box)
 from ..functions.time import (hour_start, utc_hour_of_day,
                               whole_minutes_between, whole_seconds_between)
 
@@ -60,8 +61,8 @@ def longest_ride_by_cell(rides: DataFrame) -> DataFrame:
 
 def geofence_summary(rides: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """Event counts by whether pick-up and drop-off lie inside the box."""
-    return (rides.select(in_box("start_lon", "start_lat", box).alias("start_inside"),
-                         in_box("end_lon", "end_lat", box).alias("end_inside"))
+    return (rides.select(in_box_flag("start_lon", "start_lat", box).alias("start_inside"),
+                         in_box_flag("end_lon", "end_lat", box).alias("end_inside"))
             .groupBy("start_inside", "end_inside").agg(F.count(F.lit(1)).alias("events")))
 
 
