@@ -69,8 +69,8 @@ def cell_flow_graph(rides: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.count_distinct("ride_id").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 5000, rounds_per_check: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             max_rounds: int = 5000, rounds_per_check: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph with dangling nodes.
 
     ``edges`` has ``src``, ``dst`` and weight ``w``. Nodes are the ids
@@ -81,11 +81,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     With a uniform teleport and dangling mass spread uniformly, that solution
     is proportional to the solution of ``x = (1-d)/N + d * P^T x`` in which
     dangling mass is simply dropped (Langville and Meyer, "Deeper inside
-    PageRank", 2004). So a round is one join of the edges with ``x`` and one
-    aggregation by destination, and the ranks are ``x`` scaled to sum 1 at
-    the end. Rounds are chained ``rounds_per_check`` at a time between
-    checkpoints; at each checkpoint the L1 change of the last round is
-    compared with ``tol`` (relative to the total of ``x``).
+    PageRank", 2004). So a round only needs the edges and ``x``: the edge
+    table and ``x`` are hash-partitioned alike, so a round shuffles only the
+    partial sums by destination. Rounds are chained ``rounds_per_check`` at a
+    time between checkpoints; at each checkpoint the L1 change of the last
+    round is compared with ``tol`` relative to the total of ``x``, and the
+    ranks are ``x`` scaled to sum 1.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)

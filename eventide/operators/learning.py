@@ -43,15 +43,16 @@ def kmeans_fixed_point(points: DataFrame, k: int = 12, seed: int = 42,
                        max_rounds: int = 1000) -> DataFrame:
     """Cluster (x, y) points into ``k`` clusters at a fixed point of Lloyd's algorithm.
 
-    MLlib's k-means|| gives the starting centres; Lloyd rounds then run until
-    the centres no longer move, so assigning every point to its nearest centre
-    (ties to the lower index) reproduces the centres as the means. Only the
-    ``k`` centres travel to the driver each round.
+    MLlib's k-means (k-means|| start, run with zero tolerance) does the bulk of
+    the Lloyd rounds; DataFrame rounds then confirm or finish the fixed point
+    under this module's tie rule, so assigning every point to its nearest
+    centre (ties to the lower index) reproduces the centres as the means. Only
+    the ``k`` centres travel to the driver each round.
     Returns cluster (0-based), center_x, center_y, points.
     """
     pts = points.select("x", "y").cache()
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=20, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, initMode="k-means||").fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         stats = {r["c"]: r for r in pts.select(_nearest(centers).alias("c"), "x", "y")
