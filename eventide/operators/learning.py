@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,16 +149,21 @@ def trip_rows(rides: DataFrame) -> DataFrame:
         .cast("double").alias("weekday"))
 
 
-TRIP_FEATURES = ["distance_km", "start_lon", "start_lat", "end_lon", "end_lat", "passengers", "hour", "weekday"]
+def predict_durations(rides: DataFrame, bins: int = 40) -> DataFrame:
+    """Predict held-out ride durations with a distance-binned median model.
 
-
-def predict_durations(rides: DataFrame) -> DataFrame:
-    """Fit gradient-boosted trees (absolute loss) on training rides; predict held-out ones."""
+    The training rides' distances are cut into ``bins`` quantile bins
+    (MLlib's QuantileDiscretizer); the prediction for a ride is the median
+    duration of training rides in its bin, the value that minimises absolute
+    error within the bin. The model is a table of ``bins`` rows, broadcast to
+    the held-out rides.
+    """
     rows = trip_rows(rides)
-    assembled = VectorAssembler(inputCols=TRIP_FEATURES, outputCol="features").transform(rows)
-    train = assembled.where(~held_out()).cache()
-    model = GBTRegressor(featuresCol="features", labelCol="duration_s", lossType="absolute",
-                         maxIter=30, maxDepth=5, seed=42).fit(train)
-    train.unpersist()
-    scored = model.transform(assembled.where(held_out()))
-    return scored.select("ride_id", F.col("prediction").alias("predicted_s"))
+    train = rows.where(~held_out())
+    disc = QuantileDiscretizer(numBuckets=bins, inputCol="distance_km", outputCol="_bin",
+                               relativeError=1e-4, handleInvalid="keep").fit(train)
+    medians = (disc.transform(train).groupBy("_bin")
+               .agg(F.percentile_approx("duration_s", 0.5, 100_000).cast("double").alias("_median")))
+    overall = train.select(F.percentile_approx("duration_s", 0.5, 100_000).cast("double")).scalar()
+    scored = disc.transform(rows.where(held_out())).join(F.broadcast(medians), "_bin", "left")
+    return scored.select("ride_id", F.coalesce(F.col("_median"), overall).alias("predicted_s"))
