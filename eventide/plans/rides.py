@@ -299,15 +299,25 @@ FROM numbered GROUP BY driver_id, shift
 UNMATCHED_RIDE_EVENTS_SQL = f"""
 SELECT {_RIDE_COLS} FROM (
   SELECT *, count(*) OVER (PARTITION BY ride_id) AS n,
-         row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) AS rn
+         row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC, is_start DESC NULLS LAST,
+                            start_time DESC NULLS LAST, end_time DESC NULLS LAST, start_lon DESC NULLS LAST,
+                            start_lat DESC NULLS LAST, end_lon DESC NULLS LAST, end_lat DESC NULLS LAST,
+                            passenger_cnt DESC NULLS LAST, taxi_id DESC NULLS LAST,
+                            driver_id DESC NULLS LAST) AS rn
   FROM taxi_rides)
 WHERE n % 2 = 1 AND rn = 1
 """
 
 UPSERT_TRIPS_SQL = """
-WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) rn
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC, start_time DESC NULLS LAST,
+                                 end_time DESC NULLS LAST, start_lon DESC NULLS LAST, start_lat DESC NULLS LAST,
+                                 end_lon DESC NULLS LAST, end_lat DESC NULLS LAST, passenger_cnt DESC NULLS LAST,
+                                 driver_id DESC NULLS LAST, taxi_id DESC NULLS LAST) rn
                           FROM taxi_rides WHERE is_start) WHERE rn = 1),
-     e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) rn
+     e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC, start_time DESC NULLS LAST,
+                                 end_time DESC NULLS LAST, start_lon DESC NULLS LAST, start_lat DESC NULLS LAST,
+                                 end_lon DESC NULLS LAST, end_lat DESC NULLS LAST, passenger_cnt DESC NULLS LAST,
+                                 driver_id DESC NULLS LAST, taxi_id DESC NULLS LAST) rn
                           FROM taxi_rides WHERE NOT is_start) WHERE rn = 1),
      ids AS (SELECT DISTINCT ride_id FROM taxi_rides)
 SELECT ids.ride_id,

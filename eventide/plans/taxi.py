@@ -170,8 +170,9 @@ WHERE f.driver_id IS DISTINCT FROM s.driver_id OR f.taxi_id IS DISTINCT FROM s.t
 """
 
 TIPS_BY_PICKUP_CELL_SQL = f"""
-WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time, start_lon,
-                                 start_lat, end_lon, end_lat) AS rn FROM taxi_rides WHERE is_start) WHERE rn = 1),
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time,
+                                 start_lon NULLS FIRST, start_lat NULLS FIRST, end_lon NULLS FIRST,
+                                 end_lat NULLS FIRST) AS rn FROM taxi_rides WHERE is_start) WHERE rn = 1),
      f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC,
                                  taxi_id DESC NULLS LAST, driver_id DESC NULLS LAST, start_time DESC NULLS LAST,
                                  payment_type DESC NULLS LAST, tip DESC NULLS LAST, tolls DESC NULLS LAST,

@@ -20,6 +20,14 @@ def test_fare_job_matches_sql(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01), duck(sf01), sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_fare_job_matches_sql_on_odd_rows(spark, job, sql):
+    import os
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
 def test_hourly_tips_worked_case(spark):
     # Fares on 2020-01-01 as (driver, time, tip); hours end 13:00 and 14:00.
     rows = [(1, 1, "2020-01-01 12:00:00", 2.0), (2, 1, "2020-01-01 12:59:59", 5.0),
