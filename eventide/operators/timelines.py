@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import grid_cell
 from ..functions.time import event_time, whole_minutes_between
 from .fares import latest_by
 from .rides import finished_city_rides, with_cells
@@ -75,10 +74,3 @@ def driver_shifts(rides: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
             .agg(F.min("start_time").alias("shift_start"), F.max("end_time").alias("shift_end"),
                  F.count(F.lit(1)).alias("rides"))
             .select("driver_id", "shift_start", "shift_end", "rides"))
-
-
-def ride_durations_with_cells(rides: DataFrame) -> DataFrame:
-    """In-city finished rides with pick-up cell and whole minutes (helper view)."""
-    return finished_city_rides(rides).select(
-        "ride_id", grid_cell("start_lon", "start_lat").alias("start_cell"),
-        whole_minutes_between("start_time", "end_time").alias("minutes"), "ingest_time")
