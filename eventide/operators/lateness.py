@@ -10,12 +10,13 @@ before it with ``start_g - delay >= end_f``. Since hour ends are hour-aligned,
 that is ``hour_floor(start_g - delay) >= end_f``. So one small table keyed by
 hour -- the earliest arrival among fares per shifted hour, with a suffix
 minimum over hours -- decides lateness with one equi-join. Its size is the
-number of distinct hours the fares span, not the number of fares.
+number of distinct hours the fares span, not the number of fares, and the
+suffix minimum runs as a blocked scan, so even a very long span stays spread.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_HOUR
@@ -40,10 +41,11 @@ def flag_late_fares(fares: DataFrame, delay_seconds: int = 0) -> DataFrame:
         "_hour", F.lit(None).cast("timestamp").alias("_first_ingest"))
     hours = arrivals.unionByName(probes).groupBy("_hour").agg(
         F.min("_first_ingest").alias("_first_ingest"))
-    suffix = Window.orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
-    earliest_after = hours.select(F.col("_hour").alias("window_end_us"),
-                                  F.min("_first_ingest").over(suffix).alias("_earliest_after"))
+    # Suffix minimum over hours, as a running minimum in descending hour order; the
+    # blocked scan keeps it distributed however many hours the fares span.
+    suffix = running_aggregates(hours.withColumn("_desc", -F.col("_hour")), [], ["_desc"],
+                                {"_earliest_after": ("min", F.col("_first_ingest"))})
+    earliest_after = suffix.select(F.col("_hour").alias("window_end_us"), "_earliest_after")
     flagged = base.join(earliest_after, "window_end_us", "left")
     late = F.coalesce(F.col("_earliest_after") < F.col("ingest_time"), F.lit(False))
     return flagged.withColumn("is_late", late).drop("_shifted_hour", "_earliest_after")
