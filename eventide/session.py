@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -33,17 +35,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming jobs keep their
-    progress under it, so it must be a folder every executor can reach.
+    progress under it, so it must be a folder every executor can reach. Where
+    the setting is unset, a folder under the session's warehouse directory
+    (shared storage on a cluster) is used and recorded in the setting.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running this job")
+        if not found:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            found = f"{warehouse}/_eventide_checkpoints"
+            logging.getLogger(__name__).warning(
+                "spark.checkpoint.dir is not set; using %s", found)
+            spark.conf.set("spark.checkpoint.dir", found)
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     return found.rstrip("/")
 
 

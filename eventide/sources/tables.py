@@ -69,6 +69,17 @@ def feed_stream(spark: SparkSession, data_dir: str, table: str,
     return reader.parquet(data_dir)
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines read from a TCP socket, stamped with their arrival time.
+
+    Meant for demonstrations: a socket source cannot replay input after a
+    failure, so production feeds should land as files (:func:`stream_table`).
+    """
+    from pyspark.sql import functions as F
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select(F.current_timestamp().alias("arrived_at"), F.col("value").alias("line"))
+
+
 def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RIDES)
 
