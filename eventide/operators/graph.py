@@ -70,7 +70,7 @@ def cell_flow_graph(rides: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 5000, rounds_per_check: int = 5) -> DataFrame:
+             max_rounds: int = 5000, rounds_per_check: int = 10) -> DataFrame:
     """PageRank of a weighted directed graph with dangling nodes.
 
     ``edges`` has ``src``, ``dst`` and weight ``w``. Nodes are the ids
@@ -91,25 +91,44 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     spark = edges.sparkSession
     checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    edges = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"),
+                         F.col("w").cast("double").alias("w")).checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    # Nodes and links are hash-partitioned alike and cached (a cache keeps its
+    # partitioning, a checkpoint does not), so a round's joins need no exchange:
+    # only the partial sums by destination are shuffled.
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct().repartition(parts, "node").checkpoint(eager=True))
+             .distinct().repartition(parts, "node").cache())
     n = nodes.count()
     links = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-             .repartition(parts, "src").checkpoint(eager=True))
+             .repartition(parts, "src").cache())
+    links.count()
     teleport = (1.0 - damping) / n
+
+    def step(x: DataFrame) -> DataFrame:
+        current = x.select(F.col("node").alias("src"), "x").hint("shuffle_hash")
+        inflow = (links.join(current, "src")
+                  .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("inflow")))
+        return (nodes.join(inflow.withColumnRenamed("dst", "node").hint("shuffle_hash"), "node", "left")
+                .select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                        .alias("x")))
+
     x = nodes.withColumn("x", F.lit(1.0 / n))
     done = 0
+    held: list[DataFrame] = []
     while True:
-        previous = x
-        for _ in range(rounds_per_check):
-            previous = x
-            inflow = (links.join(x.select(F.col("node").alias("src"), "x"), "src")
-                      .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("inflow")))
-            x = (nodes.join(inflow.withColumnRenamed("dst", "node"), "node", "left")
-                 .select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                         .alias("x")))
-        x = x.checkpoint(eager=True)
+        for _ in range(rounds_per_check - 1):
+            x = step(x)
+        # The chunk is cut from its lineage by a checkpoint, re-partitioned (a
+        # checkpoint forgets its partitioning) and cached; the last round is
+        # cached too, so the change between them is measured without recomputing.
+        previous = x.checkpoint(eager=True).repartition(parts, "node").cache()
+        previous.count()
+        x = step(previous).cache()
+        x.count()
+        for df in held:
+            df.unpersist()
+        held = [previous, x]
         done += rounds_per_check
         delta, total = (x.join(previous.select("node", F.col("x").alias("_prev")), "node")
                         .agg(F.sum(F.abs(F.col("x") - F.col("_prev"))), F.sum("x")).first())
@@ -117,7 +136,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             break
         if done >= max_rounds:
             raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    ranks = x.select("node", (F.col("x") / F.lit(total)).alias("rank")).checkpoint(eager=True)
+    for df in held + [nodes, links]:
+        df.unpersist()
+    return ranks
 
 
 def cell_flow_rank(rides: DataFrame) -> DataFrame:
