@@ -150,6 +150,23 @@ _ITEM_TYPES = dict(ITEM_FIELDS)
 
 def slot_matcher(key, chunks, state: GroupState):
     """Pair a ride's START with its fare; a newer waiting item replaces an older one."""
+    return _match_slots(key, chunks, state, None)
+
+
+def expiring_slot_matcher(max_wait_us: int):
+    """:func:`slot_matcher` whose waiting item is dropped once the watermark on
+    arrival time passes its arrival plus ``max_wait_us``."""
+
+    def match(key, chunks, state: GroupState):
+        return _match_slots(key, chunks, state, max_wait_us)
+
+    return match
+
+
+def _match_slots(key, chunks, state: GroupState, max_wait_us: int | None):
+    if state.hasTimedOut:
+        state.remove()
+        return
     waiting = dict(zip(PAIR_STATE.fieldNames(), state.get)) if state.exists else None
     batch = _rows(chunks, ["ingest_time", "kind"])
     out = []
@@ -166,6 +183,9 @@ def slot_matcher(key, chunks, state: GroupState):
             state.remove()
     else:
         state.update(tuple(_typed(waiting[f.name], f.dataType) for f in PAIR_STATE.fields))
+        if max_wait_us is not None:
+            deadline_ms = (_micros(waiting["ingest_time"]) + max_wait_us) // 1000
+            state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
     if out:
         yield pd.DataFrame(out, columns=PAIR_OUTPUT.fieldNames())
 
