@@ -7,6 +7,8 @@ Lineage is cut with reliable checkpoints in the session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def cell_flow_graph(rides: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 5000, rounds_per_check: int = 10) -> DataFrame:
+             max_rounds: int = 5000, rounds_per_check: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph with dangling nodes.
 
     ``edges`` has ``src``, ``dst`` and weight ``w``. Nodes are the ids
@@ -82,11 +84,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     is proportional to the solution of ``x = (1-d)/N + d * P^T x`` in which
     dangling mass is simply dropped (Langville and Meyer, "Deeper inside
     PageRank", 2004). So a round only needs the edges and ``x``: the edge
-    table and ``x`` are hash-partitioned alike, so a round shuffles only the
-    partial sums by destination. Rounds are chained ``rounds_per_check`` at a
-    time between checkpoints; at each checkpoint the L1 change of the last
-    round is compared with ``tol`` relative to the total of ``x``, and the
-    ranks are ``x`` scaled to sum 1.
+    table and ``x`` are cached and hash-partitioned alike, so a round shuffles
+    only the partial sums by destination. Rounds are chained
+    ``rounds_per_check`` at a time; between chunks the remaining error along
+    the slowest direction is removed by extrapolation (Aitken's method with
+    the measured contraction ratio), which cuts the rounds needed several
+    fold. The run stops when the L1 change of a plain round is below ``tol``
+    relative to the total of ``x`` -- a bound on the error that holds
+    whatever vector the round started from -- and the ranks are ``x`` scaled
+    to sum 1.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -115,6 +121,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     x = nodes.withColumn("x", F.lit(1.0 / n))
     done = 0
+    last_delta = None
     held: list[DataFrame] = []
     while True:
         for _ in range(rounds_per_check - 1):
@@ -130,12 +137,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             df.unpersist()
         held = [previous, x]
         done += rounds_per_check
-        delta, total = (x.join(previous.select("node", F.col("x").alias("_prev")), "node")
-                        .agg(F.sum(F.abs(F.col("x") - F.col("_prev"))), F.sum("x")).first())
+        pair = x.join(previous.select("node", F.col("x").alias("_prev")), "node")
+        delta, total = pair.agg(F.sum(F.abs(F.col("x") - F.col("_prev"))), F.sum("x")).first()
         if delta < tol * total:
+            logging.getLogger(__name__).info("PageRank settled after %d rounds", done)
             break
         if done >= max_rounds:
             raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+        # Aitken-style extrapolation along the slowest decaying direction: with the
+        # per-round contraction ratio r measured between checks, the remaining
+        # error is about (x - x_prev) * r / (1 - r). The stopping test above is
+        # always made on a plain round, so it bounds the error whatever the start.
+        if last_delta is not None and 0.0 < delta < last_delta:
+            ratio = (delta / last_delta) ** (1.0 / rounds_per_check)
+            if ratio < damping:
+                gain = ratio / (1.0 - ratio)
+                x = (pair.select("node", (F.col("x") + F.lit(gain) * (F.col("x") - F.col("_prev"))).alias("x"))
+                     .checkpoint(eager=True).repartition(parts, "node").cache())
+                x.count()
+                held.append(x)
+        last_delta = delta
     ranks = x.select("node", (F.col("x") / F.lit(total)).alias("rank")).checkpoint(eager=True)
     for df in held + [nodes, links]:
         df.unpersist()
