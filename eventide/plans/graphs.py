@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import graph, routes
-from ..sources import read_rides
+from ..operators import graph, learning, routes
+from ..sources import read_fares, read_rides
 
 
 def taxi_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,18 +25,14 @@ def route_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve pick-up hotspots from k-means over in-city pick-up points."""
-    from ..operators import learning
     return learning.pickup_hotspots(read_rides(spark, data_dir))
 
 
 def tip_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted tips of held-out card fares from a model fitted on the rest."""
-    from ..operators import learning
-    from ..sources import read_fares
     return learning.predict_tips(read_rides(spark, data_dir), read_fares(spark, data_dir))
 
 
 def trip_duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted durations of held-out rides from a model fitted on the rest."""
-    from ..operators import learning
     return learning.predict_durations(read_rides(spark, data_dir))
