@@ -24,7 +24,7 @@ def jobs() -> dict:
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+            if fn.__module__ == module.__name__ and params == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = fn
     return found
 
