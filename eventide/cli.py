@@ -23,8 +23,9 @@ def jobs() -> dict:
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "data_dir"] and not name.startswith("_"):
+            required = [p.name for p in inspect.signature(fn).parameters.values()
+                        if p.default is inspect.Parameter.empty]
+            if fn.__module__ == module.__name__ and required == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = fn
     return found
 
