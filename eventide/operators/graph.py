@@ -16,13 +16,13 @@ from ..functions.geo import grid_cell
 from ..session import checkpoint_dir
 from .rides import finished_city_rides
 
-CHECKPOINT_EVERY = 5
-
-
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.cache()
+    """Materialise a round's table in the checkpoint folder, cutting its lineage.
+
+    Each round refers to the previous one more than once, so without the cut
+    the query plan would multiply with every round.
+    """
+    return df.checkpoint(eager=True)
 
 
 def driver_taxi_components(rides: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -31,8 +31,12 @@ def driver_taxi_components(rides: DataFrame, max_rounds: int = 1000) -> DataFram
     Min-label propagation over the distinct (driver, taxi) edges: every round a
     taxi takes the least label among its drivers and a driver the least label
     among its taxis. Labels start as driver ids, so a component's final label
-    is its least driver id. Both aggregations combine map-side, so a driver
-    with a great many taxis does not concentrate work.
+    is its least driver id. Each round also jumps pointers: a driver takes the
+    label of the driver its label names, which is never larger and lies in
+    the same component, so long chains of shared taxis settle in a number of
+    rounds that grows with the logarithm of their length rather than with it.
+    The aggregations combine map-side, so a driver with a great many taxis
+    does not concentrate work.
 
     Returns one row per driver: driver_id, group_id, group_drivers, group_taxis.
     """
@@ -46,9 +50,14 @@ def driver_taxi_components(rides: DataFrame, max_rounds: int = 1000) -> DataFram
                        .agg(F.min("label").alias("label")))
         offered = (edges.join(taxi_labels, "taxi_id").groupBy("driver_id")
                    .agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "driver_id", "left")
-                   .select("driver_id", F.least("label", "offer").alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
+        spread = (labels.join(offered, "driver_id", "left")
+                  .select("driver_id", F.least("label", "offer").alias("label"),
+                          F.col("label").alias("_old")))
+        spread = _cut(spread, round_no)
+        pointers = spread.select(F.col("driver_id").alias("label"), F.col("label").alias("_via"))
+        updated = (spread.join(pointers, "label", "left")
+                   .select("driver_id", F.least("label", "_via").alias("label"),
+                           (F.least("label", "_via") < F.col("_old")).alias("_changed")))
         updated = _cut(updated, round_no)
         changed = updated.where(F.col("_changed")).count()
         labels = updated.drop("_changed")

@@ -92,3 +92,27 @@ def test_components_on_tables(spark, sf01):
     got = {r["driver_id"]: (r["group_id"], r["group_drivers"], r["group_taxis"])
            for r in graphs.taxi_sharing_groups(spark, sf01).collect()}
     assert got == union_find_groups(pairs)
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain: driver i shares taxi i with driver i + 1, numbered against the chain's direction.
+    n = 64
+    pairs = [(1000 - i, 5000 + i) for i in range(n)] + [(1000 - i - 1, 5000 + i) for i in range(n)]
+    pairs += [(7, 9000)]
+    import eventide.operators.graph as G
+    rounds = []
+    original = G._cut
+
+    def counting(df, round_no):
+        rounds.append(round_no)
+        return original(df, round_no)
+
+    G._cut = counting
+    try:
+        df = spark.createDataFrame(pairs, "driver_id long, taxi_id long")
+        got = {r["driver_id"]: (r["group_id"], r["group_drivers"], r["group_taxis"])
+               for r in driver_taxi_components(df).collect()}
+    finally:
+        G._cut = original
+    assert got == union_find_groups(pairs)
+    assert max(rounds) <= 16
