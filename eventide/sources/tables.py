@@ -58,12 +58,17 @@ def stream_table(spark: SparkSession, path: str, table: str,
 
 def feed_stream(spark: SparkSession, data_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one feed stored as a single ``<table>.parquet`` file inside ``data_dir``.
+    """Stream the feed ``<table>.parquet`` of ``data_dir``, a single file or a folder.
 
-    Files of other feeds in the same folder are skipped by a name filter; new
-    files with the same name in sub-folders are not picked up, so for a live
-    feed point :func:`stream_table` at the feed's own folder instead.
+    A folder is streamed as it is, so new files dropped into it become new
+    micro-batches. A single file is picked out of ``data_dir`` by a name
+    filter, since a stream source reads folders.
     """
+    path = table_path(data_dir, table)
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    if not single_file:
+        return stream_table(spark, path, table, max_files_per_trigger)
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
