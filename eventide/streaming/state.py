@@ -6,7 +6,10 @@ small state tuple between micro-batches. State lives in Spark's checkpointed
 state store, so it survives restarts of the query.
 
 Rows of one key are ordered within a micro-batch; the result equals the table
-form when each key's rows arrive in order across micro-batches.
+form when each key's rows arrive in order across micro-batches. A key's rows
+of one micro-batch are held together in one Python worker, so when one key is
+very busy, bound the micro-batch (``eventide.stream.maxFilesPerTrigger`` for the
+runners, ``max_files_per_trigger`` on the stream readers).
 """
 
 from __future__ import annotations
