@@ -34,3 +34,17 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
         assert "GreaterThanOrEqual(start_lon" in pickups and "LessThanOrEqual(start_lat" in pickups
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_split_keys_window_by_key_and_block(spark, sf01):
+    from eventide.operators.sequence import ROWS_PER_BLOCK_CONF
+    spark.conf.set(ROWS_PER_BLOCK_CONF, "100")
+    try:
+        # Every window names the block: the ones over the data partition by it, and
+        # the one over the per-block summary (at most a few rows per block) orders by it.
+        for job in (rides.ride_count_job, payments.fraud_detection_job, taxi.stream_late_fares):
+            plan = _plan(job(spark, sf01))
+            windows = [line for line in plan.splitlines() if "Window [" in line]
+            assert windows and all("_blk" in line for line in windows), job.__name__
+    finally:
+        spark.conf.unset(ROWS_PER_BLOCK_CONF)
