@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import coords_valid, in_box, planar_distance_km
-from ..functions.time import MICROS_PER_HOUR, seconds_between, utc_hour_of_day
+from ..functions.time import seconds_between, utc_hour_of_day
 from .fares import clean_payment_type, latest_by, latest_fares
 
 
@@ -132,21 +132,15 @@ def predict_tips(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def trip_rows(rides: DataFrame) -> DataFrame:
-    """Per ride its latest END with valid coordinates, as features and duration label."""
+    """Per ride its latest END with valid coordinates: the duration label and the
+    true planar distance from pick-up to drop-off (never the end time)."""
     ends = latest_by(rides.where(~F.col("is_start")), "ride_id", "ingest_time",
                      ["ride_id", "ingest_time", "start_time", "end_time", "start_lon", "start_lat",
-                      "end_lon", "end_lat", "passenger_cnt"])
+                      "end_lon", "end_lat"])
     ends = ends.where(coords_valid("start_lon", "start_lat", "end_lon", "end_lat"))
     return ends.select(
         "ride_id", seconds_between("start_time", "end_time").alias("duration_s"),
-        planar_distance_km("start_lon", "start_lat", "end_lon", "end_lat", radians=True).alias("distance_km"),
-        F.col("start_lon").cast("double").alias("start_lon"), F.col("start_lat").cast("double").alias("start_lat"),
-        F.col("end_lon").cast("double").alias("end_lon"), F.col("end_lat").cast("double").alias("end_lat"),
-        F.coalesce(F.col("passenger_cnt").cast("double"), F.lit(-1.0)).alias("passengers"),
-        utc_hour_of_day("start_time").cast("double").alias("hour"),
-        F.dayofweek(F.timestamp_micros(F.unix_micros("start_time") - F.pmod(F.unix_micros("start_time"),
-                                                                            F.lit(MICROS_PER_HOUR))))
-        .cast("double").alias("weekday"))
+        planar_distance_km("start_lon", "start_lat", "end_lon", "end_lat", radians=True).alias("distance_km"))
 
 
 def predict_durations(rides: DataFrame, bins: int = 40) -> DataFrame:
