@@ -11,12 +11,13 @@ Finding the links without comparing all pairs:
   one segment. Every fingerprint is filed under its segment and the 32 values
   one bit away (a Hamming ball of radius one), so such a pair meets under a
   common value. Fingerprints that meet are compared over all 64 bits.
-* **Crowded entries.** A large group of near copies would meet in one entry
-  and make all pairs. The members of entries with more than ``CROWD``
-  fingerprints are filed instead under all values at most two bits away from
-  the whole fingerprint. Two that meet there differ in at most four bits, so
-  linking every member of an entry to its first one is exact, and the number of
-  links grows with the number of fingerprints, not with its square.
+* **Large entries.** Many near copies meet in one entry. Their connections are
+  found inside the entry, and each member is linked to the first one it is
+  connected with, so links grow with the members and not with their square.
+* **Crowded entries.** The members of entries with more than ``CROWD``
+  fingerprints are not compared there but filed under all values at most two
+  bits away from the whole fingerprint. Two that meet there differ in at most
+  four bits, so linking every member of an entry to its first one is exact.
 
 Equal fingerprints are one row throughout, so exact copies cost nothing more.
 """
@@ -35,7 +36,8 @@ from pyspark.sql import functions as F
 from .links import components
 from .tables import stored
 
-CROWD = 32
+PAIRS_UP_TO = 16
+CROWD = 4096
 HASH_SEED = 42
 #: One bit in each segment, or none: the values a fingerprint's segment is filed under.
 SEGMENT_BALL = np.array([0] + [1 << i for i in range(32)], dtype=np.uint64)
@@ -84,26 +86,55 @@ def _file_by_segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "fingerprint": np.repeat(own, len(SEGMENT_BALL)).view(np.int64)})
 
 
-def _compare_entries(max_distance: int):
+def _first_connected(members: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each of some sorted fingerprints, the first that can be reached over near ones."""
+    near = np.concatenate([np.bitwise_count((members[i:i + 256, None] ^ members).view(np.uint64)) <= max_distance
+                           for i in range(0, len(members), 256)])
+    label = near.argmax(axis=1)
+    while True:
+        least = np.array([label[row].min() for row in near])
+        least = least[least]
+        if (least == label).all():
+            return members[label]
+        label = least
+
+
+def _compare_entries(max_distance: int, crowd: int):
+    """Maps rows sorted by entry to links, and to (x, null) for each x in a crowded entry."""
+
+    def crowded(members: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"a": members, "b": pd.array([None] * len(members), dtype="Int64")})
+
+    def links(entry: np.ndarray, own: np.ndarray) -> Iterator[pd.DataFrame]:
+        first = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]])[:len(entry)])
+        size = np.diff(np.append(first, len(entry)))
+        for begin, n in zip(first[size > PAIRS_UP_TO], size[size > PAIRS_UP_TO]):
+            members = np.sort(own[begin:begin + n])
+            if n > crowd:
+                yield crowded(members)
+            else:
+                root = _first_connected(members, max_distance)
+                yield pd.DataFrame({"a": root, "b": members}).astype({"b": "Int64"})[root != members]
+        few = np.repeat(size <= PAIRS_UP_TO, size)
+        entry, own = entry[few], own[few]
+        for step in range(1, min(PAIRS_UP_TO, len(own))):
+            meet = entry[step:] == entry[:-step]
+            a, b = own[:-step][meet], own[step:][meet]
+            near = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+            yield pd.DataFrame({"a": a[near], "b": b[near]}).astype({"b": "Int64"})
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by entry. Gives links, and (x, null) for x in a crowded entry."""
-        rest = np.empty((2, 0), dtype=np.int64)
+        held = np.empty((2, 0), dtype=np.int64)  # the last entry, which may go on in the next batch
         for batch in batches:
-            entry, own = np.concatenate([rest, batch[["entry", "fingerprint"]].to_numpy().T], axis=1)
-            first = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
-            size = np.diff(np.append(first, len(entry)))
-            crowded = np.repeat(size > CROWD, size)
-            yield pd.DataFrame({"a": np.unique(own[crowded]), "b": None}).astype({"b": "Int64"})
-            calm_entry, calm = entry[~crowded], own[~crowded]
-            for step in range(1, min(CROWD, len(calm))):
-                meet = calm_entry[step:] == calm_entry[:-step]
-                if not meet.any():
-                    break
-                a, b = calm[:-step][meet], calm[step:][meet]
-                near = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-                yield pd.DataFrame({"a": a[near], "b": b[near]}).astype({"b": "Int64"})
-            # The last entry may go on in the next batch; CROWD + 1 rows are enough to tell it is crowded.
-            rest = np.stack([entry, own])[:, first[-1]:][:, :CROWD + 1]
+            rows = np.concatenate([held, batch[["entry", "fingerprint"]].to_numpy().T], axis=1)
+            last = np.searchsorted(rows[0], rows[0, -1]) if len(batch) else 0
+            yield from links(*rows[:, :last])
+            held = rows[:, last:]
+            if held.shape[1] > crowd:
+                yield crowded(held[1])
+                held = held[:, :crowd + 1]  # enough to tell that the entry is crowded
+        yield from links(*held)
+
     return compare
 
 
@@ -120,18 +151,18 @@ def _file_whole(reach: int):
     return file
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, max_distance: int = 4, crowd: int = CROWD) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints at most ``max_distance`` bits apart.
 
-    ``distinct`` has one row per ``fingerprint``. Every link joins two that are
-    that near; within crowded groups only enough links are given to connect
-    the same fingerprints.
+    ``distinct`` has one row per ``fingerprint``. Every link joins two
+    that are connected; within large entries only enough links are given to
+    connect the same fingerprints. Entries of more than ``crowd`` are crowded.
     """
     if max_distance not in (2, 4):
         raise ValueError("max_distance must be 2 or 4")
     entries = distinct.mapInPandas(_file_by_segment, "entry long, fingerprint long")
     met = stored(entries.repartition("entry").sortWithinPartitions("entry")
-                 .mapInPandas(_compare_entries(max_distance), "a long, b long").distinct())
+                 .mapInPandas(_compare_entries(max_distance, crowd), "a long, b long").distinct())
     crowded = met.where("b is null").select("a")
     spread = (crowded.mapInPandas(_file_whole(max_distance // 2), "entry long, fingerprint long")
               .groupBy("entry").agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
