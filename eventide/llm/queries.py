@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from .contamination import contained_items
 from .exact_copies import exact_copies
 from .language import fit_languages, identify_languages
+from .lines import drop_repeated_lines
 from .mixing import mix, topic, word_tokens
+from .repeats import repeated_passages
 from .simhash import near_duplicates
 from .tables import read_corpus, shared_path
 from .token_counts import count_tokens
@@ -53,6 +55,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contained_items(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
 
 
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that resemble earlier lines of the corpus."""
+    return drop_repeated_lines(read_corpus(spark, data_dir, "documents"))
+
+
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and a digest of the rest."""
+    removed = F.aggregate(F.zip_with("ends", "starts", lambda e, s: e - s), F.lit(0).cast("long"), lambda n, x: n + x)
+    return (repeated_passages(read_corpus(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
+                    F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token files and describe what the files hold."""
     return pack_documents(spark, read_corpus(spark, data_dir, "documents"))

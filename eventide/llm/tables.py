@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from ..sources import table_path
 
+#: Makes Spark delete a query's shuffle files as soon as it has ended.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the corpus (``documents``, ``benchmark``, ...)."""
@@ -25,12 +28,18 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps start from the files, so they neither repeat the work nor
-    depend on the executor that did it. Files stay until the checkpoint folder
+    depend on the executor that did it, and the shuffles behind them are
+    deleted at once. Files stay until the checkpoint folder
     is cleaned, since returned results may still read them.
     """
     spark = df.sparkSession
     path = shared_path(spark)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
