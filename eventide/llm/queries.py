@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .contamination import contained_items
 from .exact_copies import exact_copies
 from .language import fit_languages, identify_languages
+from .licenses import scan_licenses
 from .lines import drop_repeated_lines
 from .mixing import mix, topic, word_tokens
 from .repeats import repeated_passages
@@ -55,6 +56,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contained_items(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence of every document, each source being a directory of its documents."""
+    docs = read_corpus(spark, data_dir, "documents")
+    files = docs.select(F.concat_ws("/", "source", F.coalesce(F.col("doc_id").cast("string"), F.lit("unnamed"))).alias("path"), "text")
+    return scan_licenses(files).select(F.regexp_extract("path", r"(?:^|/)(\d+)$", 1).try_cast("long").alias("doc_id"), "*")
+
+
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without lines that resemble earlier lines of the corpus."""
     return drop_repeated_lines(read_corpus(spark, data_dir, "documents"))
