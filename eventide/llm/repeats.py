@@ -51,17 +51,6 @@ def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return named
 
 
-def _names(codes: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
-    """Names of all strings of each length (ascending), by the place where they start."""
-    named, size, found = codes.astype(np.uint64), 1, []
-    for length in lengths:
-        while 2 * size <= length:
-            named, size = _join(named[:-size], named[size:]), 2 * size
-        rest = length - size
-        found.append(_join(named[:len(named) - rest], named[rest:]) if rest else named)
-    return found
-
-
 def _pack(*columns: np.ndarray) -> bytes:
     return b"".join(np.ascontiguousarray(c).view(np.uint8).tobytes() for c in columns)
 
@@ -72,50 +61,69 @@ def _unpack(payloads: list[bytes], columns: int) -> list[np.ndarray]:
 
 
 class Chunk:
-    """Some documents in ascending order of doc_id, laid out with margins between them."""
+    """Some documents in ascending order of doc_id, laid out with margins between them.
+
+    Margins hold a byte that UTF-8 never uses, so a name that reaches past the end of a
+    text equals only names that do so at the same place.
+    """
 
     def __init__(self, doc_ids, lengths, data: bytes):
         self.ids = np.asarray(doc_ids, dtype=np.int64)
         self.lengths = np.asarray(lengths, dtype=np.int64)
         self.begin = np.cumsum(self.lengths + MARGIN) - self.lengths
-        self.data = np.frombuffer(data, dtype=np.uint8)
-        doc = np.repeat(np.arange(len(self.ids)), self.lengths)
-        self.place = np.arange(len(self.data)) + MARGIN * (doc + 1)
-        self.size = len(self.data) + MARGIN * (len(self.ids) + 1) + LENGTH
-        self.codes = np.zeros(self.size, dtype=np.uint16)
-        self.codes[self.place] = self.data.astype(np.uint16) + 1
-        self.doc = np.zeros(self.size, dtype=np.int32)
-        self.doc[self.place] = doc
-        self.offset = np.zeros(self.size, dtype=np.int64)
-        self.offset[self.place] = self.place - self.begin[doc]
-        self.left = np.zeros(self.size, dtype=np.int64)  # bytes from a place to the end of its text
-        self.left[self.place] = self.lengths[doc] - self.offset[self.place]
+        self.size = len(data) + MARGIN * (len(self.ids) + 1) + LENGTH
+        self.doc = np.repeat(np.arange(len(self.ids) + 1, dtype=np.int32),
+                             np.append(self.lengths + MARGIN, MARGIN + LENGTH))
+        self.codes = np.full(self.size, 0xFF, dtype=np.uint8)
+        self.starts = np.zeros(self.size, dtype=bool)  # where strings of LENGTH bytes start
+        self.cover = np.zeros(self.size, dtype=bool)
+        pattern = np.resize(np.isin(np.arange(PERIOD), COVER), self.lengths.max(initial=0))
+        held, at = np.frombuffer(data, dtype=np.uint8), 0
+        for begin, n in zip(self.begin.tolist(), self.lengths.tolist()):
+            self.codes[begin:begin + n] = held[at:at + n]
+            self.starts[begin:begin + max(n - LENGTH + 1, 0)] = True
+            pieces = max(n - PIECE + 1, 0)
+            self.cover[begin:begin + pieces] = pattern[:pieces]
+            at += n
+        eight = np.ndarray(self.size - 7, dtype="<u8", buffer=self.codes, strides=(1,)).copy()
+        self.sixteen = _join(eight[:-8], eight[8:])  # names of all strings of 16 bytes
+
+    def _name(self, at: np.ndarray, *shifts: int) -> np.ndarray:
+        """Names of what the strings of 16 bytes at some shifts from each place hold together."""
+        named = self.sixteen[at + shifts[0]]
+        for shift in shifts[1:]:
+            named = _join(named, self.sixteen[at + shift])
+        return named
 
     def cover_names(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places in the cover, and names of the piece there and of its surroundings."""
-        piece, wide = _names(self.codes, (PIECE, PIECE + 2 * MARGIN))
-        in_cover = np.isin(np.arange(PERIOD), COVER)
-        at = np.flatnonzero((self.left >= PIECE) & in_cover[self.offset % PERIOD])
-        return at, piece[at], wide[at - MARGIN]
+        at = np.flatnonzero(self.cover)
+        return at, self._name(at, 0, PIECE - 16), self._name(at, -MARGIN, 16 - MARGIN, 32 - MARGIN, PIECE, PIECE + MARGIN - 16)
 
     def smallest(self, at: np.ndarray, name: np.ndarray, replies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The smallest doc_id with each name, here or elsewhere, and whether its surroundings differ."""
-        own, first, back = np.unique(name, return_index=True, return_inverse=True)
-        least, differs = self.ids[self.doc[at[first]]], np.zeros(len(own), dtype=bool)
-        told, elsewhere, other = _unpack(replies, 3)
-        if len(own):
-            spot = np.minimum(np.searchsorted(own, told), len(own) - 1)
-            known = own[spot] == told
-            np.minimum.at(least, spot[known], elsewhere[known].view(np.int64))
-            differs[spot[known]] |= other[known] > 0
-        return least[back], differs[back]
+        least, differs = self.ids[self.doc[at]], np.zeros(len(at), dtype=bool)
+        if not len(at):
+            return least, differs
+        order = np.argsort(name, kind="stable")
+        ordered = name[order]
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        group, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        own, smallest, other = ordered[first], least[order[first]], np.zeros(len(first), dtype=bool)
+        told, elsewhere, variants = _unpack(replies, 3)
+        spot = np.minimum(np.searchsorted(own, told), len(own) - 1)
+        known = own[spot] == told
+        np.minimum.at(smallest, spot[known], elsewhere[known].view(np.int64))
+        other[spot[known]] |= variants[known] > 0
+        least[order], differs[order] = smallest[group], other[group]
+        return least, differs
 
     def _around(self, at: np.ndarray) -> np.ndarray:
         """Marks the strings that hold the pieces at the given places."""
         edges = np.zeros(self.size + 1, dtype=np.int32)
-        np.add.at(edges, at - MARGIN, 1)
-        np.add.at(edges, at + 1, -1)
-        return (np.cumsum(edges[:-1]) > 0) & (self.left >= LENGTH)
+        edges[at - MARGIN] += 1
+        edges[at + 1] -= 1
+        return (np.cumsum(edges[:-1], dtype=np.int32) > 0) & self.starts
 
     def settled(self, replies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Marks strings known to repeat an earlier document, and places of those still open."""
@@ -125,8 +133,7 @@ class Chunk:
         return repeats, np.flatnonzero(self._around(at[differs]) & ~repeats)
 
     def string_names(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        half = _names(self.codes, (32,))[0]
-        return half[at], half[at + LENGTH - 32]
+        return self._name(at, 0, 16), self._name(at, LENGTH - 32, LENGTH - 16)
 
     def messages(self, at: np.ndarray, a: np.ndarray, b: np.ndarray, buckets: int, only=None) -> list[tuple[int, bytes]]:
         """Each distinct pair of names with its smallest doc_id, by bucket."""
@@ -242,12 +249,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         edges = np.zeros(chunk.size + 1, dtype=np.int32)
         edges[:-1] += repeats
         edges[LENGTH:] -= repeats[:chunk.size + 1 - LENGTH]
-        gone = np.cumsum(edges[:-1]) > 0
+        gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
         found = []
         for doc_id, begin, n in zip(chunk.ids, chunk.begin, chunk.lengths):
             mine = gone[begin:begin + n]
             turns = np.flatnonzero(np.diff(np.concatenate([[False], mine, [False]]).astype(np.int8)))
-            kept = (chunk.codes[begin:begin + n][~mine] - 1).astype(np.uint8).tobytes()
+            kept = chunk.codes[begin:begin + n][~mine].tobytes()
             found.append((None if doc_id == NO_ID else doc_id, n, turns[::2], turns[1::2], kept))
         return pd.DataFrame(found, columns=["doc_id", "n_bytes", "starts", "ends", "kept"]).astype({"doc_id": "Int64"})
 
