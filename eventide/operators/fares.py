@@ -23,9 +23,9 @@ def money_sum(col: str) -> Column:
 
 
 def clean_payment_type(col: str | Column = "payment_type") -> Column:
-    """Payment type trimmed of white space and upper-cased; null stays null."""
+    """Payment type without surrounding white space of any kind, upper-cased; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def latest_by(df: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:

@@ -41,19 +41,20 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
 
 
 def kmeans_fixed_point(points: DataFrame, k: int = 12, seed: int = 42,
-                       max_rounds: int = 1000) -> DataFrame:
+                       max_rounds: int = 1000, tolerance: float = 1e-8) -> DataFrame:
     """Cluster (x, y) points into ``k`` clusters at a fixed point of Lloyd's algorithm.
 
-    MLlib's k-means (k-means|| start, run with zero tolerance) does the bulk of
-    the Lloyd rounds; DataFrame rounds then confirm or finish the fixed point
-    under this module's tie rule, so assigning every point to its nearest
-    centre (ties to the lower index) reproduces the centres as the means. Only
-    the ``k`` centres travel to the driver each round.
+    MLlib's k-means (k-means|| start) does the bulk of the Lloyd rounds;
+    DataFrame rounds then confirm or finish the fixed point under this module's
+    tie rule: the means of the points nearest to each centre (ties to the lower
+    index) are within ``tolerance`` of the centres. The centres and counts
+    returned belong to the same round. Only the ``k`` centres travel to the
+    driver each round.
     Returns cluster (0-based), center_x, center_y, points.
     """
     pts = points.select("x", "y").cache()
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=tolerance, initMode="k-means||").fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         stats = {r["c"]: r for r in pts.select(_nearest(centers).alias("c"), "x", "y")
@@ -71,19 +72,15 @@ def kmeans_fixed_point(points: DataFrame, k: int = 12, seed: int = 42,
                 mx, my = far["x"], far["y"]
             moved = max(moved, abs(mx - cx), abs(my - cy))
             new.append((mx, my))
-        centers = new
-        if moved < 1e-12 and len(stats) == k:
+        if moved < tolerance and len(stats) == k:
             break
+        centers = new
     else:
         raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
-    final = (pts.select(_nearest(centers).alias("cluster"))
-             .groupBy("cluster").agg(F.count(F.lit(1)).alias("points")))
-    spark = points.sparkSession
-    centre_df = spark.createDataFrame([(i, cx, cy) for i, (cx, cy) in enumerate(centers)],
-                                      "cluster int, center_x double, center_y double")
-    out = centre_df.join(final, "cluster")
     pts.unpersist()
-    return out
+    return points.sparkSession.createDataFrame(
+        [(i, cx, cy, stats[i]["n"]) for i, (cx, cy) in enumerate(centers)],
+        "cluster int, center_x double, center_y double, points long")
 
 
 def pickup_hotspots(rides: DataFrame, k: int = 12) -> DataFrame:
@@ -101,22 +98,25 @@ def held_out(ride_id: str = "ride_id") -> Column:
 
 
 def tip_rows(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Current card fares with a tip, with fare and ride features (never the tip)."""
+    """Current card fares with a tip, with fare and ride features (never the tip).
+
+    A missing fare reads as zero and is marked in ``fare_missing``, so no row is lost.
+    """
     card = latest_fares(fares).where((clean_payment_type() == "CARD") & F.col("tip").isNotNull())
     ends = latest_by(rides.where(~F.col("is_start")), "ride_id", "ingest_time",
                      ["ride_id", "ingest_time", "start_time", "end_time"])
     durations = ends.select("ride_id", (seconds_between("start_time", "end_time") / 60.0).alias("ride_minutes"))
-    feats = card.join(durations, "ride_id", "left").select(
+    return card.join(durations, "ride_id", "left").select(
         "ride_id", F.col("tip").cast("double").alias("tip"),
-        F.col("total_fare").cast("double").alias("total_fare"),
+        F.coalesce(F.col("total_fare").cast("double"), F.lit(0.0)).alias("total_fare"),
+        F.col("total_fare").isNull().cast("double").alias("fare_missing"),
         F.coalesce(F.col("tolls").cast("double"), F.lit(0.0)).alias("tolls"),
         F.coalesce(F.col("ride_minutes"), F.lit(-1.0)).alias("ride_minutes"),
-        utc_hour_of_day("start_time").cast("double").alias("hour"))
-    return feats.withColumn("net_fare", F.col("total_fare") - F.col("tolls")).where(
-        F.col("total_fare").isNotNull())
+        utc_hour_of_day("start_time").cast("double").alias("hour")).withColumn(
+        "net_fare", F.when(F.col("fare_missing") == 0, F.col("total_fare") - F.col("tolls")).otherwise(0.0))
 
 
-TIP_FEATURES = ["net_fare", "total_fare", "tolls", "ride_minutes", "hour"]
+TIP_FEATURES = ["net_fare", "total_fare", "fare_missing", "tolls", "ride_minutes", "hour"]
 
 
 def predict_tips(rides: DataFrame, fares: DataFrame) -> DataFrame:

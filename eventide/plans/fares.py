@@ -98,7 +98,7 @@ FROM ({LATEST_FARES_SQL}) GROUP BY 1, 2
 
 PAYMENT_MIX_HOURLY_SQL = """
 SELECT make_timestamp(epoch_us(start_time) // 3600000000 * 3600000000) AS hour_start,
-       upper(trim(payment_type)) AS payment_type, count(*) AS fares,
+       upper(regexp_replace(payment_type, '^\\s+|\\s+$', '', 'g')) AS payment_type, count(*) AS fares,
        round(sum(CAST(total_fare AS DOUBLE)), 2) AS total
 FROM taxi_fares GROUP BY 1, 2
 """

@@ -62,7 +62,9 @@ def merge_by_key(spark: SparkSession, incoming: DataFrame, table_path: str, out_
     """
     try:
         current = spark.read.schema(incoming.schema).parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = incoming.limit(0)
     rest = [c for c in incoming.columns if c != key]
     rank = F.col(prefer) if prefer else F.lit(0)

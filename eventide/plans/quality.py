@@ -32,10 +32,10 @@ WHERE start_lon IS NOT NULL AND start_lat IS NOT NULL AND end_lon IS NOT NULL AN
 """
 
 INGEST_TAXI_FARES_SQL = """
-SELECT DISTINCT ride_id, taxi_id, driver_id, start_time, upper(trim(payment_type)) AS payment_type, tip, tolls,
+SELECT DISTINCT ride_id, taxi_id, driver_id, start_time, upper(regexp_replace(payment_type, '^\\s+|\\s+$', '', 'g')) AS payment_type, tip, tolls,
        total_fare, ingest_time
 FROM taxi_fares
-WHERE upper(trim(payment_type)) IN ('CARD', 'CASH', 'NO_CHARGE', 'DISPUTE', 'UNKNOWN')
+WHERE upper(regexp_replace(payment_type, '^\\s+|\\s+$', '', 'g')) IN ('CARD', 'CASH', 'NO_CHARGE', 'DISPUTE', 'UNKNOWN')
   AND tip IS NOT NULL AND total_fare IS NOT NULL
 """
 
