@@ -19,9 +19,9 @@ def test_adult_lines_written_as_text(spark, sf001, scratch_dir):
 
 def test_adults_worked_case(spark):
     # Made-up people for the test, including a null name and a null age.
-    rows = [("Fred", 35), ("Wilma", 35), ("Pebbles", 2), (None, 40), ("Bam", None), (" Dino ", 18), ("X", 17)]
+    rows = [("Ada North", 41), ("Ben", 63), ("Cleo", 5), (None, 40), ("Dov", None), (" Eli ", 18), ("X", 17)]
     got = [r["line"] for r in export.adults(spark.createDataFrame(rows, "name string, age int")).collect()]
-    assert got == ["Fred: age 35", "Wilma: age 35", "null: age 40", " Dino : age 18"]
+    assert got == ["Ada North: age 41", "Ben: age 63", "null: age 40", " Eli : age 18"]
 
 
 def test_ingest_rides_split_and_rerun(spark, sf001, scratch_dir):
