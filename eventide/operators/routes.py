@@ -1,19 +1,20 @@
 """Grid cells along a ride's straight path, and traffic per cell.
 
-The walk follows the legacy cell walk exactly, quirks included: it starts from
-the western endpoint whatever the travel direction, uses
-``slope = dy / (dx + 1e-8)``, and on a falling or flat line a step that lands
-within 0.05 of the line moves two columns at once, which can skip the end
-cell. The walk is inherently sequential, so it runs once per distinct pair of
-endpoint cells: as an Arrow-batched pandas function (:func:`walk_cells`, the
-fast path) or as a pure column expression (:func:`route_cells`, a fold over at
-most ``dx + |dy| + 2`` steps, for sessions without Python workers).
+A path is found column by column. It starts in the western of its two end
+cells, and the height of the line at the middle of a column tells through which
+rows it passes there. Where the line meets the middle of a cell, to within
+``NEAR`` rows, the path leaves that cell diagonally; on falling paths it then
+also skips a column, which can skip the end cell.
+
+The shape of a path depends only on how far apart its ends are, so shapes are
+computed as offsets from the first cell, for a whole batch of paths at a time.
 """
 
 from __future__ import annotations
 
 import functools
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ from ..functions.geo import CELL_LAT_DEG, CELL_LON_DEG, GRID_COLUMNS, GRID_NORTH
 from .fares import latest_by
 from .rides import finished_city_rides
 
+NEAR = 0.05
+#: Added to a path's width, so that a path within one column has a slope too.
+WIDTH_TERM = 1e-8
+
 
 def grid_x(lon: str | Column) -> Column:
     c = F.col(lon) if isinstance(lon, str) else lon
@@ -34,92 +39,68 @@ def grid_y(lat: str | Column) -> Column:
     return F.floor((F.lit(GRID_NORTH_LAT) - c.cast("double")) / F.lit(CELL_LAT_DEG)).cast("int")
 
 
-def route_cells(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Array of cell ids visited walking from (x1, y1) to (x2, y2) on the grid."""
-    west_first = x1 <= x2
-    sx, sy = F.when(west_first, x1).otherwise(x2), F.when(west_first, y1).otherwise(y2)
-    ex, ey = F.when(west_first, x2).otherwise(x1), F.when(west_first, y2).otherwise(y1)
-    slope = (ey - sy).cast("double") / ((ex - sx).cast("double") + F.lit(1e-8))
-    cols = F.lit(GRID_COLUMNS)
-
-    def step(acc: Column, _i: Column) -> Column:
-        x, y = acc["x"], acc["y"]
-        offset = (x - sx).cast("double") + F.lit(0.5)
-        rise = offset * slope + sy.cast("double")
-        t_up = rise - F.lit(0.5)
-        near_up = (t_up > y - F.lit(0.05)) & (t_up < y + F.lit(0.05))
-        up_x = F.when(near_up | (t_up < y), x + 1).otherwise(x)
-        up_y = F.when(near_up, y + 1).when(t_up < y, y).otherwise(y + 1)
-        t_dn = rise + F.lit(0.5)
-        near_dn = (t_dn > y - F.lit(0.05)) & (t_dn < y + F.lit(0.05))
-        mid_x = F.when(near_dn, x + 1).otherwise(x)
-        mid_y = F.when(near_dn, y - 1).otherwise(y)
-        dn_x = F.when(t_dn > mid_y, mid_x + 1).otherwise(mid_x)
-        dn_y = F.when(t_dn > mid_y, mid_y).otherwise(mid_y - 1)
-        nx = F.when(slope > 0, up_x).otherwise(dn_x)
-        ny = F.when(slope > 0, up_y).otherwise(dn_y)
-        moving = (x < ex) | (y != ey)
-        moved = F.struct(nx.alias("x"), ny.alias("y"),
-                         F.array_append(acc["cells"], nx + cols * ny).alias("cells"))
-        return F.when(moving, moved).otherwise(acc)
-
-    start = F.struct(sx.alias("x"), sy.alias("y"), F.array(sx + cols * sy).alias("cells"))
-    steps = F.sequence(F.lit(1), (ex - sx) + F.abs(ey - sy) + 2)
-    return F.aggregate(steps, start, step)["cells"]
-
-
-def _walk(x1: int, y1: int, x2: int, y2: int) -> list[int]:
-    if x1 <= x2:
-        sx, sy, ex, ey = x1, y1, x2, y2
-    else:
-        sx, sy, ex, ey = x2, y2, x1, y1
-    slope = (ey - sy) / ((ex - sx) + 1e-8)
-    x, y = sx, sy
-    cells = [x + GRID_COLUMNS * y]
-    for _ in range((ex - sx) + abs(ey - sy) + 2):
-        if x >= ex and y == ey:
-            break
-        if slope > 0:
-            t = (x - sx + 0.5) * slope + sy - 0.5
-            if y - 0.05 < t < y + 0.05:
-                x, y = x + 1, y + 1
-            elif t < y:
-                x += 1
-            else:
-                y += 1
-        else:
-            t = (x - sx + 0.5) * slope + sy + 0.5
-            if y - 0.05 < t < y + 0.05:
-                x, y = x + 1, y - 1
-            if t > y:
-                x += 1
-            else:
-                y -= 1
-        cells.append(x + GRID_COLUMNS * y)
-    return cells
-
-
-def _walk_batch(x1: pd.Series, y1: pd.Series, x2: pd.Series, y2: pd.Series) -> pd.Series:
-    return pd.Series([_walk(int(a), int(b), int(c), int(d))
-                      for a, b, c, d in zip(x1.to_numpy(), y1.to_numpy(), x2.to_numpy(), y2.to_numpy())])
+def _before(values: np.ndarray, by: int = 1) -> np.ndarray:
+    """Each column's value ``by`` columns earlier, zero at the start."""
+    return np.concatenate([np.zeros(by, dtype=values.dtype), values[:-by]])
+
+
+def path_shapes(width: np.ndarray, rise: np.ndarray) -> list[np.ndarray]:
+    """Cells of each path, as offsets from its first cell.
+
+    ``width`` (not negative) and ``rise`` are the columns and rows from a path's first to its last cell.
+    """
+    if not len(width):
+        return []
+    columns = width + 2  # one more than the path is wide, as the last column may be skipped
+    path = np.repeat(np.arange(len(width)), columns)
+    column = np.arange(len(path)) - np.repeat(np.cumsum(columns) - columns, columns)
+    last, end_row, falling = width[path], np.abs(rise)[path], rise[path] <= 0
+
+    # Rows count away from the first cell, so rising and falling paths look alike.
+    height = (column + 0.5) * (end_row / (last + WIDTH_TERM)) - 0.5
+    highest = np.floor(height - NEAR).astype(np.int64) + 1
+    onward = np.ceil(height + NEAR).astype(np.int64)  # the row in which the next column is entered
+    first = column == 0
+
+    # Cells that a falling path leaves by a skip. A skipped column starts no skip, so of adjacent ones every other counts.
+    meets = falling & (column < last) & (onward > highest) & (first | (_before(onward) <= highest))
+    place = np.arange(len(path))
+    run = place - np.maximum.accumulate(np.where(meets, -1, place))
+    skipped = _before(meets & (run % 2 == 1))
+
+    enter = np.where(first, 0, np.where(_before(skipped), _before(onward, 2), _before(onward)))
+    leave = np.where(column < last, np.maximum(enter, highest), end_row)
+    visited = ~skipped & ((column <= last) | _before(skipped))
+    rows = np.where(visited, leave - enter + 1, 0)
+
+    done = np.cumsum(rows)
+    row = np.repeat(enter - (done - rows), rows) + np.arange(done[-1])
+    cells = np.repeat(column, rows) + GRID_COLUMNS * row * np.repeat(np.where(falling, -1, 1), rows)
+    return np.split(cells.astype(np.int32), done[np.cumsum(columns) - 1][:-1])
 
 
 @functools.cache
-def _walk_udf():
-    return pandas_udf(_walk_batch, "array<int>")
+def _shapes_udf():
+    def shapes(width: pd.Series, rise: pd.Series) -> pd.Series:
+        return pd.Series(path_shapes(width.to_numpy(dtype=np.int64), rise.to_numpy(dtype=np.int64)), dtype=object)
 
+    return pandas_udf(shapes, "array<int>")
 
-def walk_cells(x1: str | Column, y1: str | Column, x2: str | Column, y2: str | Column) -> Column:
-    """Cells visited walking between two grid points, one Arrow batch of paths at a time."""
-    return _walk_udf()(x1, y1, x2, y2)
+
+def route_cells(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Array of the cell ids on the path between (x1, y1) and (x2, y2) on the grid, from west to east."""
+    eastward = x1 <= x2
+    first_cell = F.when(eastward, x1 + GRID_COLUMNS * y1).otherwise(x2 + GRID_COLUMNS * y2)
+    shape = _shapes_udf()(F.abs(x2 - x1), F.when(eastward, y2 - y1).otherwise(y1 - y2))
+    return F.transform(shape, lambda offset: first_cell + offset)
 
 
 def route_cell_traffic(rides: DataFrame) -> DataFrame:
     """Number of in-city rides whose straight path crosses each grid cell.
 
     Each ride counts once, by its latest-arriving in-city END event. Rides are
-    first counted per pair of endpoint cells, so every distinct path is walked
-    once however many rides share it.
+    first counted per pair of endpoint cells, so every distinct path is
+    followed once however many rides share it.
     """
     ends = finished_city_rides(rides)
     latest = latest_by(ends, "ride_id", "ingest_time",
@@ -127,5 +108,5 @@ def route_cell_traffic(rides: DataFrame) -> DataFrame:
     pairs = (latest.select(grid_x("start_lon").alias("x1"), grid_y("start_lat").alias("y1"),
                            grid_x("end_lon").alias("x2"), grid_y("end_lat").alias("y2"))
              .groupBy("x1", "y1", "x2", "y2").agg(F.count(F.lit(1)).alias("rides")))
-    walked = pairs.select(F.explode(walk_cells("x1", "y1", "x2", "y2")).alias("cell"), "rides")
-    return walked.groupBy("cell").agg(F.sum("rides").alias("rides"))
+    path = route_cells(*[F.col(c) for c in ("x1", "y1", "x2", "y2")])
+    return pairs.select(F.explode(path).alias("cell"), "rides").groupBy("cell").agg(F.sum("rides").alias("rides"))

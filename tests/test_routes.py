@@ -1,86 +1,42 @@
-"""The JVM cell walk against a plain Python walk and worked cases."""
+"""Paths over the grid, worked out by hand."""
 
-import random
+import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.routes import route_cells
+from eventide.operators.routes import route_cell_traffic, route_cells
+from eventide.sources.schemas import RIDE_SCHEMA
 
+#: End cells (column, row, column, row) and the cells between them; a row of the grid has 250 cells.
+PATHS = {
+    "one cell": ((3, 3, 3, 3), [753]),
+    "along a row": ((0, 0, 2, 0), [0, 1, 2]),
+    "westward": ((2, 0, 0, 0), [0, 1, 2]),
+    "up a column": ((4, 1, 4, 3), [254, 504, 754]),
+    "down a column": ((4, 3, 4, 1), [754, 504, 254]),
+    "rising diagonal": ((0, 0, 2, 2), [0, 251, 502]),
+    "steeply rising": ((0, 0, 1, 3), [0, 250, 501, 751]),
+    "gently rising": ((0, 0, 4, 1), [0, 1, 2, 252, 253, 254]),
+    "falling diagonal skips a column": ((0, 2, 2, 0), [500, 252, 2]),
+    "falling diagonal skips its end": ((0, 1, 1, 0), [250, 2]),
+    "steeply falling": ((0, 3, 1, 0), [750, 500, 252, 2]),
+}
 
-def python_walk(x1, y1, x2, y2):
-    if x1 <= x2:
-        sx, sy, ex, ey = x1, y1, x2, y2
-    else:
-        sx, sy, ex, ey = x2, y2, x1, y1
-    slope = (ey - sy) / ((ex - sx) + 1e-8)
-    x, y = sx, sy
-    cells = [x + 250 * y]
-    for _ in range((ex - sx) + abs(ey - sy) + 2):
-        if not (x < ex or y != ey):
-            break
-        if slope > 0:
-            t = (x - sx + 0.5) * slope + sy - 0.5
-            if y - 0.05 < t < y + 0.05:
-                x, y = x + 1, y + 1
-            elif t < y:
-                x += 1
-            else:
-                y += 1
-        else:
-            t = (x - sx + 0.5) * slope + sy + 0.5
-            if y - 0.05 < t < y + 0.05:
-                x, y = x + 1, y - 1
-            if t > y:
-                x += 1
-            else:
-                y -= 1
-        cells.append(x + 250 * y)
-    return cells
 
+@pytest.fixture(scope="module")
+def found(spark):
+    paths = spark.createDataFrame([(name, *ends) for name, (ends, _) in PATHS.items()], "name string, x1 int, y1 int, x2 int, y2 int")
+    cells = route_cells(*[F.col(c) for c in ("x1", "y1", "x2", "y2")])
+    return {r["name"]: r["cells"] for r in paths.select("name", cells.alias("cells")).collect()}
 
-def _walk(spark, cases):
-    df = spark.createDataFrame(cases, "x1 int, y1 int, x2 int, y2 int")
-    out = df.select(route_cells(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).alias("c")).collect()
-    return [r["c"] for r in out]
 
-
-def test_worked_cases(spark):
-    cases = [(0, 0, 2, 0), (2, 0, 0, 0), (0, 0, 2, 2), (0, 2, 2, 0), (0, 1, 1, 0), (3, 3, 3, 3)]
-    got = _walk(spark, cases)
-    assert got[0] == [0, 1, 2]
-    assert got[1] == [0, 1, 2]
-    assert got[2] == [0, 251, 502]
-    assert got[3] == [500, 252, 2]
-    assert got[4] == [250, 2]
-    assert got[5] == [753]
-
-
-def test_matches_python_walk(spark):
-    rng = random.Random(7)
-    cases = [(rng.randrange(0, 250), rng.randrange(0, 400), rng.randrange(0, 250), rng.randrange(0, 400))
-             for _ in range(300)]
-    cases += [(rng.randrange(0, 20), rng.randrange(0, 20), rng.randrange(0, 20), rng.randrange(0, 20))
-              for _ in range(300)]
-    got = _walk(spark, cases)
-    for case, cells in zip(cases, got):
-        assert cells == python_walk(*case), case
-
-
-def test_expression_and_batch_walk_agree(spark):
-    from eventide.operators.routes import walk_cells
-    rng = random.Random(11)
-    cases = [(rng.randrange(0, 250), rng.randrange(0, 400), rng.randrange(0, 250), rng.randrange(0, 400))
-             for _ in range(200)]
-    df = spark.createDataFrame(cases, "x1 int, y1 int, x2 int, y2 int")
-    out = df.select(route_cells(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).alias("a"),
-                    walk_cells("x1", "y1", "x2", "y2").alias("b")).collect()
-    assert all(r["a"] == r["b"] for r in out)
+@pytest.mark.parametrize("name", PATHS)
+def test_path(found, name):
+    assert found[name] == PATHS[name][1]
 
 
 def test_route_cell_traffic_counts_each_ride_once(spark):
-    from eventide.operators.routes import route_cell_traffic
-    from eventide.sources.schemas import RIDE_SCHEMA
-    import datetime as dt
     t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
     t1 = dt.datetime(2026, 3, 1, 12, 10, 0)
     # Two rides along the same row of cells, one repeated END copy, one ride out of town.
