@@ -67,32 +67,33 @@ def _overlap(min_similarity: float) -> Column:
 
 
 def similar_to_earlier(sets: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """The ``id`` of every word set for which an earlier one is similar enough.
+    """The ``place`` of every word set for which an earlier one is similar enough.
 
-    ``sets`` has one row per distinct set: ``id``, ``words`` (in one order for all sets)
-    and ``first``, by which sets are earlier or later.
+    ``sets`` has one row per distinct set: ``words`` (in one order for all sets) and
+    ``place``, a bigint of its own by which sets are earlier or later.
     """
     n = F.size("words")
     bits = F.expr("aggregate(words, 0L, (seen, w) -> seen | shiftleft(1L, cast(pmod(xxhash64(w), 64) as int)))")
     prefix = F.slice("words", F.lit(1), n - F.ceil(n * F.lit(min_similarity) - F.lit(1e-9)).cast("int") + 1)
-    sized = sets.select("id", "first", "words", n.alias("n"), bits.alias("bits"), prefix.alias("prefix"))
-    entries = stored(sized.select("id", "first", "n", "bits", F.posexplode("prefix").alias("at", "word")))
+    short = stored(sets.select("place", n.alias("n"), bits.alias("bits"), prefix.alias("prefix")))
+    entries = short.select("place", "n", "bits", F.posexplode("prefix").alias("at", "word"))
 
     need = _overlap(min_similarity)
     may_match = (
-        (F.col("a.word") == F.col("b.word")) & (F.col("a.first") > F.col("b.first"))
+        (F.col("a.word") == F.col("b.word")) & (F.col("a.place") > F.col("b.place"))
         & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(min_similarity) - F.lit(1e-9))
         & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
         & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= F.col("a.n") + F.col("b.n") - 2 * need))
-    later = stored(entries.alias("a").join(entries.alias("b"), may_match, "left_semi").select("id").distinct())
-    earlier = stored(entries.alias("b").join(entries.alias("a"), may_match, "left_semi").select("id").distinct())
+    later = stored(entries.alias("a").join(entries.alias("b"), may_match, "left_semi").select("place").distinct())
+    earlier = stored(entries.alias("b").join(entries.alias("a"), may_match, "left_semi").select("place").distinct())
 
     def with_words(ids: DataFrame) -> DataFrame:
-        return sized.join(ids, "id", "left_semi").select("*", F.posexplode("prefix").alias("at", "word"))
+        return (short.join(ids, "place", "left_semi").join(sets.select("place", "words"), "place")
+                .select("*", F.posexplode("prefix").alias("at", "word")))
 
     same = F.size(F.array_intersect("a.words", "b.words")) >= need
     return (with_words(later).alias("a").join(with_words(earlier).alias("b"), may_match & same, "left_semi")
-            .select("id").distinct())
+            .select("place").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -112,10 +113,10 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
     lines = stored(full.mapInPandas(_split_lines(frequent_words(full)), "row long, doc_id long, line int, words array<long>")
                    .withColumn("id", F.struct(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(1), "words").alias("y")))
                    .withColumn("place", place).drop("doc_id"))
-    sets = stored(lines.groupBy("id").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                          F.first("words").alias("words")))
+    sets = stored(lines.groupBy("id").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("words").alias("words"))
+                  .orderBy("first").withColumn("place", F.monotonically_increasing_id()))
     late = stored(similar_to_earlier(sets, min_similarity)).withColumn("late", F.lit(True))
-    repeated = (sets.select("id", "first", "last").join(late, "id", "left")
+    repeated = (sets.select("id", "first", "last", "place").join(late, "place", "left")
                 .where("late or first <> last").select("id", "first", "late"))
     removed = (lines.select("id", "place", "row", "line").join(repeated, "id").where("late or place <> first")
                .groupBy("row").agg(F.collect_set("line").alias("removed")))
