@@ -3,8 +3,9 @@
 Given wanted shares for each source, each language and each topic, iterative
 proportional fitting ("raking") scales the tokens of every combination of
 traits until each trait's totals have the wanted shares. Documents are then
-sampled with a probability equal to their combination's scale, with the largest
-scale set to one so that as much text as possible is kept.
+sampled with a probability equal to their combination's scale. The overall scale
+follows from the share of tokens to keep: combinations too rare for their part
+are kept whole, and the others are fitted to what remains of the targets.
 
 All steps are DataFrame operations, and the fitting runs on one row per
 combination of traits, never on documents.
@@ -55,54 +56,89 @@ def tempered_shares(cells: DataFrame, trait: str, power: float) -> DataFrame:
     return totals.select(trait, (F.pow("t", F.lit(power)) / F.sum(F.pow("t", F.lit(power))).over(Window.partitionBy())).alias("share"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
-    """Scale ``tokens`` of the trait combinations in ``cells`` to the target shares.
+def _fill(cells: DataFrame, want: Column, by: Sequence[str]) -> DataFrame:
+    """Multiply ``scale`` by one factor per group of ``by``, so that the group keeps ``want`` tokens.
 
-    ``targets`` maps each trait to a table of ``trait``, ``share``; values without a share
-    get none. Shares of values that do not occur are spread over the others. Adds
-    ``weight``, the scaled tokens, which sum to about one. Runs until no trait's share is
-    off by more than ``tolerance``; targets that no scaling can meet raise an error.
+    A combination keeps ``tokens`` times its scale, but never more than ``tokens``. With the
+    largest scales capped and the rest multiplied by f, a group keeps at most the sum of both
+    parts, wherever the cut between them lies; so the largest f of all cuts is the right one.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    group = Window.partitionBy(*by)
+    rising = group.orderBy("scale").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    capped = F.sum("tokens").over(group) - F.sum("tokens").over(rising)
+    factors = cells.withColumn("factor", (want - capped) / F.sum(F.col("tokens") * F.col("scale")).over(rising))
+    scale = F.col("scale") * F.max("factor").over(group)
+    return factors.withColumn("scale", F.greatest(F.least(scale, F.lit(1e100)), F.lit(1e-100))).drop("factor")
+
+
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float | None = None,
+         tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
+    """Sampling probability of the trait combinations in ``cells``, for the target shares.
+
+    ``targets`` maps each trait to a table of ``trait``, ``share``; combinations with a value
+    without a share are left out, as are those without tokens. Shares of values that do not
+    occur are spread over the others. ``keep`` is the share of all tokens to keep: values and
+    combinations too rare for their part are kept whole, and the others fill the gap. Without
+    ``keep``, nothing is capped, and the combination scaled most is kept whole.
+
+    Adds ``probability`` and ``short_of``, the traits whose value stays more than a hundredth
+    below its target. Runs until the shares of no trait are off by more than ``tolerance``
+    together, or until further rounds bring them no closer, as no scaling can meet them.
+    """
+    if keep is not None and not 0 < keep <= 1:
+        raise ValueError(f"the share of tokens to keep must be above 0 and at most 1, not {keep}")
+    fitted = cells.where("tokens > 0")
     for trait, shares in targets.items():
-        wanted = shares.select(F.col(trait).alias("value"), F.col("share").alias(f"want_{trait}"))
-        fitted = fitted.join(wanted, fitted[trait].eqNullSafe(wanted["value"]), "left").drop("value")
-    wanted_all = " and ".join(f"coalesce(want_{t}, 0) > 0" for t in targets)
-    fitted = stored(fitted.withColumn("weight", F.expr(f"if({wanted_all}, weight, 0)")))
-    present = {t: fitted.where("weight > 0").select(t, f"want_{t}").distinct().agg(F.sum(f"want_{t}")).first()[0] for t in targets}
+        wanted = shares.where("share > 0").select(F.col(trait).alias("value"), F.col("share").cast("double").alias(f"share_{trait}"))
+        fitted = fitted.join(wanted, fitted[trait].eqNullSafe(wanted["value"])).drop("value")
+    fitted = stored(fitted)
+    within = fitted.agg(F.sum("tokens")).first()[0] or 0
+    # Without a share to keep, so few tokens are asked for that no combination runs out.
+    kept = within * 1e-30 if keep is None else min(within, keep * cells.agg(F.sum("tokens")).first()[0]) if within else 0.0
+    for trait in targets:
+        present = fitted.select(trait, f"share_{trait}").distinct().agg(F.sum(f"share_{trait}")).first()[0] or 1.0
+        total = F.sum("tokens").over(Window.partitionBy(trait))
+        fitted = fitted.withColumn(f"share_{trait}", F.col(f"share_{trait}") / present).withColumn("scale", F.col(f"share_{trait}") / total)
+        part = F.sum(F.col("tokens") * F.least("scale", F.lit(1.0))).over(Window.partitionBy(trait))
+        fitted = _fill(fitted, F.lit(kept), []).withColumn(f"want_{trait}", part)
+    fitted = stored(fitted.withColumn("scale", F.lit(1.0)))
+    tokens, last = F.col("tokens") * F.least("scale", F.lit(1.0)), float("inf")
     for _ in range(0, max_rounds, 4):
         for _ in range(4):
             for trait in targets:
-                total = F.sum("weight").over(Window.partitionBy(trait))
-                scale = F.col(f"want_{trait}") / F.lit(present[trait] or 1.0) / total
-                fitted = fitted.withColumn("weight", F.when(F.col("weight") > 0, F.col("weight") * scale).otherwise(0.0))
+                fitted = _fill(fitted, F.col(f"want_{trait}"), [trait])
         fitted = stored(fitted)
-        off = max((fitted.where("weight > 0").groupBy(t).agg(F.abs(F.sum("weight") - F.first(f"want_{t}") / F.lit(present[t] or 1.0)).alias("d"))
-                   .agg(F.max("d")).first()[0] or 0.0) for t in targets)
-        if off <= tolerance:
-            return fitted.drop(*[f"want_{t}" for t in targets])
-    raise ValueError(f"the target shares can't be met together: still off by {off:.3g}")
+        off = max((fitted.groupBy(t).agg(F.abs(F.sum(tokens) - F.first(f"want_{t}")).alias("d"))
+                   .agg(F.sum("d")).first()[0] or 0.0) for t in targets) / (kept or 1.0)
+        if off <= tolerance or off > 0.99 * last:
+            break
+        last = off
+    top = 1.0 if keep is not None else fitted.agg(F.max("scale")).first()[0] or 1.0
+    short = [F.when(F.sum(tokens).over(Window.partitionBy(t)) < 0.99 * kept * F.col(f"share_{t}"), F.lit(t)) for t in targets]
+    return fitted.select(*cells.columns, F.least(F.col("scale") / top, F.lit(1.0)).alias("probability"),
+                         F.array_compact(F.array(*short)).alias("short_of"))
 
 
 def mix(docs: DataFrame, traits: Sequence[str], targets: Mapping[str, DataFrame] | None = None,
-        power: float = 0.8, seed: int = 7) -> DataFrame:
+        power: float = 0.8, seed: int = 7, keep: float | None = None) -> DataFrame:
     """Sampling probability and decision for every document.
 
     ``docs`` needs ``doc_id``, ``tokens`` and the trait columns; others are ignored. Without
-    ``targets``, each trait is flattened by :func:`tempered_shares` with ``power``. Returns one
-    row per input row: ``doc_id``, the traits, ``tokens``, ``probability`` (0 to 1) and
-    ``sampled``. A null trait is a value of its own; documents without tokens carry no weight
-    and are not sampled. The draw is a hash of doc_id and ``seed``, so it repeats exactly, and
-    repeated rows of one id and equal traits share their fate.
+    ``targets``, each trait is flattened by :func:`tempered_shares` with ``power``. ``keep`` is
+    the share of tokens to keep; without it the rarest combination limits how much is kept.
+    Returns one row per input row: ``doc_id``, the traits, ``tokens``, ``probability`` (0 to 1),
+    ``sampled`` and ``short_of``, the traits whose value has too little text for its target
+    share. A null trait is a value of its own; documents without tokens carry no weight and are
+    not sampled. The draw is a hash of doc_id and ``seed``, so it repeats exactly, and repeated
+    rows of one id and equal traits share their fate.
     """
     rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *traits, F.col("tokens").cast("long").alias("tokens")))
     cells = stored(rows.groupBy(*traits).agg(F.sum("tokens").alias("tokens")))
-    fitted = rake(cells, targets or {t: tempered_shares(cells, t, power) for t in traits})
-    scale = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    top = fitted.agg(F.max(scale)).first()[0] or 1.0
-    odds = stored(fitted.select(*[F.col(t).alias(f"of_{t}") for t in traits], F.coalesce(scale / top, F.lit(0.0)).alias("probability")))
+    fitted = rake(cells, targets or {t: tempered_shares(cells, t, power) for t in traits}, keep)
+    odds = stored(fitted.select(*[F.col(t).alias(f"of_{t}") for t in traits], F.col("probability").alias("odds"), "short_of"))
     same = [rows[t].eqNullSafe(odds[f"of_{t}"]) for t in traits]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (rows.join(odds, same, "left")
+    return (rows.join(odds, same, "left").withColumn("probability", F.coalesce("odds", F.lit(0.0)))
             .select("doc_id", *traits, "tokens", "probability",
-                    ((F.col("tokens") > 0) & (draw < F.col("probability"))).alias("sampled")))
+                    ((F.col("tokens") > 0) & (draw < F.col("probability"))).alias("sampled"),
+                    F.coalesce("short_of", F.array().cast("array<string>")).alias("short_of")))

@@ -24,6 +24,8 @@ from .token_files import read_token_counts, write_token_files
 
 #: Ends each document in token files made with the byte-level BPE tokenizer.
 END_ID = 2
+#: Share of a corpus's tokens that mixing keeps.
+MIXED_SHARE = 0.75
 
 
 def _tokenizer(name: str) -> str:
@@ -107,4 +109,4 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """:func:`~.mixing.mix` by source, language and topic."""
     traits = docs.select("doc_id", "source", "lang", topic(F.col("text")).alias("topic"),
                          word_tokens(F.col("text")).alias("tokens"))
-    return mix(traits, ["source", "lang", "topic"])
+    return mix(traits, ["source", "lang", "topic"], keep=MIXED_SHARE)

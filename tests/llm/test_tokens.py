@@ -66,6 +66,17 @@ def test_mixing_reaches_its_targets(spark):
     assert found.where("sampled and tokens = 0").count() == 0 and found.agg(F.max("probability")).first()[0] == pytest.approx(1)
 
 
+def test_a_rare_value_does_not_thin_out_the_rest(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "x" if i else "rare", 50 if i == 0 else 10_000) for i in range(2000)],
+                                 "doc_id long, source string, lang string, tokens long")
+    found = mix(docs, ["source", "lang"], keep=0.75).cache()
+    kept, total = found.agg(F.sum(F.col("tokens") * F.col("probability")), F.sum("tokens")).first()
+    assert kept / total == pytest.approx(0.75, abs=1e-4)
+    rare = found.where("lang = 'rare'").first()
+    assert rare.probability == pytest.approx(1) and rare.short_of == ["lang"]
+    assert found.where("lang = 'x' and size(short_of) > 0").count() == 0
+
+
 def test_held_out_languages(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     judged = queries.document_languages(spark, sf01).where("held_out and not rejected").join(docs, "doc_id").where("lang is not null")
