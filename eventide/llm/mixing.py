@@ -47,13 +47,15 @@ def word_tokens(text: Column) -> Column:
         F.length(full) - F.length(F.replace(F.replace(full, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1).cast("long")
 
 
-def tempered_shares(cells: DataFrame, trait: str, power: float) -> DataFrame:
-    """Target shares that flatten a trait: proportional to its tokens raised to ``power``.
+def tempered_shares(cells: DataFrame, traits: Sequence[str], power: float) -> dict[str, DataFrame]:
+    """Target shares that flatten the trait combinations: proportional to their tokens raised to ``power``.
 
-    1 keeps the present shares and 0 gives every value the same. Returns ``trait``, ``share``.
+    1 keeps the present shares and 0 gives every combination the same. Returns ``trait``,
+    ``share`` for each trait. As all are totals of one table, they never contradict each other.
     """
-    totals = cells.groupBy(trait).agg(F.sum("tokens").cast("double").alias("t")).where("t > 0")
-    return totals.select(trait, (F.pow("t", F.lit(power)) / F.sum(F.pow("t", F.lit(power))).over(Window.partitionBy())).alias("share"))
+    flat = cells.where("tokens > 0").withColumn("t", F.pow(F.col("tokens").cast("double"), F.lit(power)))
+    return {trait: flat.groupBy(trait).agg(F.sum("t").alias("t"))
+            .select(trait, (F.col("t") / F.sum("t").over(Window.partitionBy())).alias("share")) for trait in traits}
 
 
 def _fill(cells: DataFrame, want: Column, by: Sequence[str]) -> DataFrame:
@@ -124,7 +126,7 @@ def mix(docs: DataFrame, traits: Sequence[str], targets: Mapping[str, DataFrame]
     """Sampling probability and decision for every document.
 
     ``docs`` needs ``doc_id``, ``tokens`` and the trait columns; others are ignored. Without
-    ``targets``, each trait is flattened by :func:`tempered_shares` with ``power``. ``keep`` is
+    ``targets``, the traits are flattened by :func:`tempered_shares` with ``power``. ``keep`` is
     the share of tokens to keep; without it the rarest combination limits how much is kept.
     Returns one row per input row: ``doc_id``, the traits, ``tokens``, ``probability`` (0 to 1),
     ``sampled`` and ``short_of``, the traits whose value has too little text for its target
@@ -134,7 +136,7 @@ def mix(docs: DataFrame, traits: Sequence[str], targets: Mapping[str, DataFrame]
     """
     rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *traits, F.col("tokens").cast("long").alias("tokens")))
     cells = stored(rows.groupBy(*traits).agg(F.sum("tokens").alias("tokens")))
-    fitted = rake(cells, targets or {t: tempered_shares(cells, t, power) for t in traits}, keep)
+    fitted = rake(cells, targets or tempered_shares(cells, traits, power), keep)
     odds = stored(fitted.select(*[F.col(t).alias(f"of_{t}") for t in traits], F.col("probability").alias("odds"), "short_of"))
     same = [rows[t].eqNullSafe(odds[f"of_{t}"]) for t in traits]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)

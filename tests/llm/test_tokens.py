@@ -77,6 +77,13 @@ def test_a_rare_value_does_not_thin_out_the_rest(spark):
     assert found.where("lang = 'x' and size(short_of) > 0").count() == 0
 
 
+def test_mixing_a_source_with_its_own_language(spark):
+    docs = spark.createDataFrame([(i, "abc"[i % 3], "xyy"[i % 3], 10) for i in range(300)],
+                                 "doc_id long, source string, lang string, tokens long")
+    found = mix(docs, ["source", "lang"])
+    assert [tuple(r) for r in found.select(F.round("probability", 4), "short_of").distinct().collect()] == [(1.0, [])]
+
+
 def test_held_out_languages(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     judged = queries.document_languages(spark, sf01).where("held_out and not rejected").join(docs, "doc_id").where("lang is not null")
