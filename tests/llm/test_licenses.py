@@ -1,6 +1,8 @@
 """Licences of a small tree of files, made up for the test."""
 
-from eventide.llm.licenses import scan_licenses
+import textwrap
+
+from eventide.llm.licenses import HEADERS, known_licenses, scan_licenses
 
 
 def scan(spark, rows):
@@ -36,3 +38,17 @@ def test_notices_and_nearest_directory(spark):
 def test_without_licences_or_rows(spark):
     assert scan(spark, [("a/b", "plain text")]) == [("a/b", None, None, None)]
     assert scan(spark, []) == []
+
+
+def test_full_texts_and_wrapped_headers(spark):
+    texts = {n: t[-1] for n, t in known_licenses().items()}
+    mit = texts["MIT"][texts["MIT"].index("Permission"):]
+    apache = textwrap.fill(HEADERS["Apache-2.0"], 40)
+    named = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
+    found = {path: license for path, license, _, _ in scan(spark, [
+        *[(f"{n}/LICENSE", f"Copyright 2020 somebody\n\n{texts[n]}") for n in named], *[(f"{n}/code.c", "int x;") for n in named],
+        ("src/a.py", textwrap.indent(apache, "# ") + "\nimport os\nprint(os.name)\n" * 40),
+        ("src/b.c", f"/*\n{textwrap.indent(mit, ' * ', lambda line: True)} */\n" + "int main() { return 0; }\n" * 40),
+        ("src/c.c", "int other;")])}
+    assert found == {**{f"{n}/{f}": n for n in named for f in ("LICENSE", "code.c")},
+                     "src/a.py": "Apache-2.0", "src/b.c": "MIT", "src/c.c": None}
