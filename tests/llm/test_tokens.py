@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from eventide.llm import queries
+from eventide.llm.language import fit_languages, identify_languages
 from eventide.llm.mixing import mix
 from eventide.llm.packing import pack, unpack
 from eventide.llm.token_counts import SPACE, PieceCounter
@@ -89,3 +90,11 @@ def test_held_out_languages(spark, sf01):
     judged = queries.document_languages(spark, sf01).where("held_out and not rejected").join(docs, "doc_id").where("lang is not null")
     right, n = judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double")), F.count("*")).first()
     assert n > 200 and right > 0.95
+
+
+def test_an_unlearned_language_is_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("lang is not null and length(text) >= 200")
+    model = fit_languages(queries.training_half(docs).where("lang <> 'de'"))
+    judged = identify_languages(docs.where(queries.held_out()), model).join(docs.select("doc_id", "lang"), "doc_id")
+    rejected = {r[0]: r[1] for r in judged.groupBy(F.col("lang") == "de").agg(F.avg(F.col("rejected").cast("double"))).collect()}
+    assert rejected[True] > 0.9 and rejected[False] < 0.05
