@@ -114,13 +114,13 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 300, clusters:
 
     Half as many more set the limits of similarity, such that a share ``missed`` of the texts in
     a learned language is rejected. The sample is spread evenly over the rows by a hash of the
-    text, so it is the same in every run. Rows without a language or without a letter are left out. At least one
-    labelled text is needed.
+    text, so it is the same in every run. Rows without a language or without a letter are left out. Without any
+    labelled text, the model has no language, and every text is in none.
     """
     usable = labelled.select("text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
     per_language = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not per_language:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.empty((0, DIMENSIONS)), np.ones(DIMENSIONS), np.empty((0, LENGTHS)))
     share = F.create_map(*[F.lit(x) for lang, n in per_language.items() for x in (lang, 1.5 * texts_per_language / n)])
     sample = stored(usable.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000 < share[F.col("lang")]))
     unseen = F.pmod(F.xxhash64("text", F.lit("unseen")), F.lit(3)) == 0
@@ -152,8 +152,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predicted language of every document, from its text alone.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: ``doc_id``, ``lang_pred`` (a learned language, or ``und`` for a null text or
-    one without a letter), ``score`` (cosine with the nearest centroid, 0 to 1) and
+    input row: ``doc_id``, ``lang_pred`` (a learned language, or ``und`` for a null text,
+    one without a letter, or a model without languages), ``score`` (cosine with the nearest centroid, 0 to 1) and
     ``rejected``: true for ``und`` and for texts less similar to the nearest centroid than
     texts of their length in its language are, which are in none of the learned languages.
     """
@@ -163,7 +163,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start:start + 256]
-                known = np.array([bool(t and LETTER.search(t)) for t in part["text"]], dtype=bool)
+                known = np.array([bool(shared.value.languages and t and LETTER.search(t)) for t in part["text"]], dtype=bool)
                 langs, scores, far = np.full(len(part), UNKNOWN, dtype=object), np.zeros(len(part)), ~known
                 if known.any():
                     best, scores[known], lengths = shared.value.closest(list(part["text"][known]))

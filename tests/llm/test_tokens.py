@@ -98,3 +98,10 @@ def test_an_unlearned_language_is_rejected(spark, sf01):
     judged = identify_languages(docs.where(queries.held_out()), model).join(docs.select("doc_id", "lang"), "doc_id")
     rejected = {r[0]: r[1] for r in judged.groupBy(F.col("lang") == "de").agg(F.avg(F.col("rejected").cast("double"))).collect()}
     assert rejected[True] > 0.9 and rejected[False] < 0.05
+
+
+def test_languages_without_labelled_text(spark):
+    docs = table(spark, [(1, "some words"), (2, None)])
+    model = fit_languages(docs)
+    assert sorted(map(tuple, identify_languages(docs, model).collect())) == [(1, "und", 0.0, True), (2, "und", 0.0, True)]
+    assert identify_languages(docs.limit(0), fit_languages(docs.limit(0))).collect() == []
