@@ -77,20 +77,21 @@ def test_crowded_entries_keep_all_links(spark):
 
 
 def test_benchmark_items_in_documents(spark):
-    rows = odd_rows()
+    rows = odd_rows() + [(80, "前に書いた。日本の首都はどこですか?答えは東京です。"), (81, "日本の山はどこですか")]
     texts = {i: t for i, t in rows if i is not None}
     items = [(1, " ".join(texts[20].split()[900:930])), (2, "not in any of the documents at all"), (3, None), (4, ""),
-             (5, " ".join(texts[20].split()[40:60] + ["other"])), (6, texts[4])]
+             (5, " ".join(texts[20].split()[40:60] + ["other"])), (6, texts[4]),
+             (7, " ".join(texts[20].split()[700:703])), (8, "日本の首都はどこですか"), (9, "東京")]
     benchmark = spark.createDataFrame([(i, t, 0) for i, t in items], "item_id long, text string, doc_id int")
 
-    def shingles(text):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+    def shingles(text, lengths=None):
+        words = re.findall(r"[\u3040-\u30ff\u4e00-\u9fff]|[^\W_\u3040-\u30ff\u4e00-\u9fff]+", (text or "").lower())
+        return {tuple(words[i:i + n]) for n in lengths or [min(len(words), 5)] if n for i in range(len(words) - n + 1)}
 
     want = set()
     for i in texts:
-        held = set().union(*[shingles(t) for j, t in rows if j == i])
+        held = set().union(*[shingles(t, range(1, 6)) for j, t in rows if j == i])
         want |= {(i, item) for item, t in items if (s := shingles(t)) and len(s & held) >= 0.8 * len(s)}
-    assert {(20, 1), (20, 5)} <= want
+    assert {(20, 1), (20, 5), (20, 7), (80, 8), (80, 9)} <= want and (81, 8) not in want
     found = contained_items(table(spark, rows), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
