@@ -84,11 +84,12 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
     return centres
 
 
-def _learn_limits(model: LanguageModel, unseen: DataFrame, missed: float, least: int = 20) -> np.ndarray:
+def _learn_limits(model: LanguageModel, unseen: DataFrame, missed: float) -> np.ndarray:
     """Cosines that all but a share ``missed`` of the ``unseen`` texts reach, by centroid and class of length.
 
     Each text is also judged by its beginnings of 8, 16, 32... characters, so that every length
-    is covered. Languages with fewer than ``least`` texts of a length take the limit of all.
+    is covered. Where a language has too few texts of a length to tell such a share, its limit for
+    shorter texts holds, which is looser; without any, that of all languages together.
     """
     shared = unseen.sparkSession.sparkContext.broadcast(model)
 
@@ -100,13 +101,14 @@ def _learn_limits(model: LanguageModel, unseen: DataFrame, missed: float, least:
                 yield pd.DataFrame({"lang": [shared.value.languages[b] for b in best], "length": lengths, "cosine": cosines})
 
     judged = unseen.select("text").mapInPandas(judge, "lang string, length int, cosine double").toPandas()
-    limits = np.full((len(model.languages), LENGTHS), np.nan)
+    limits, common = np.full((len(model.languages), LENGTHS), np.nan), np.full(LENGTHS, np.nan)
     for length, group in judged.groupby("length"):
-        limits[:, length] = group["cosine"].quantile(missed)
+        common[length] = group["cosine"].quantile(missed)
         for lang, own in group.groupby("lang"):
-            if len(own) >= least:
+            if len(own) * missed >= 1:
                 limits[np.array(model.languages) == lang, length] = own["cosine"].quantile(missed)
-    return np.maximum(pd.DataFrame(limits).ffill(axis=1).fillna(LEAST_COSINE).to_numpy(), LEAST_COSINE)
+    limits, common = pd.DataFrame(limits).ffill(axis=1), pd.Series(common).ffill().fillna(LEAST_COSINE)
+    return np.maximum(limits.fillna(common).to_numpy(), LEAST_COSINE)
 
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 300, clusters: int = 4, missed: float = 0.01) -> LanguageModel:
