@@ -14,18 +14,25 @@ from .contamination import contained_items
 from .exact_copies import exact_copies
 from .language import fit_languages, identify_languages
 from .licenses import scan_licenses
+from .line_quality import fit_line_quality, score_quality
 from .lines import drop_repeated_lines
 from .mixing import mix, topic, word_tokens
+from .prefix_tree import end_digests, prefix_tree
 from .repeats import repeated_passages
 from .simhash import near_duplicates
 from .tables import read_corpus, shared_path
 from .token_counts import count_tokens
 from .token_files import read_token_counts, write_token_files
+from .whitening import fit_whitening, grid_vectors, whiten
 
 #: Ends each document in token files made with the byte-level BPE tokenizer.
 END_ID = 2
 #: Share of a corpus's tokens that mixing keeps.
 MIXED_SHARE = 0.75
+#: Documents with at least this score count as good.
+GOOD_SCORE = 0.3
+WHITENED_COLUMNS = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                    "identity_error double")
 
 
 def _tokenizer(name: str) -> str:
@@ -110,3 +117,32 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     traits = docs.select("doc_id", "source", "lang", topic(F.col("text")).alias("topic"),
                          word_tokens(F.col("text")).alias("tokens"))
     return mix(traits, ["source", "lang", "topic"], keep=MIXED_SHARE)
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations share, with a digest of those that end there."""
+    tree = prefix_tree(turns, conversations)
+    return (tree.nodes.join(end_digests(tree.ends), "key", "left")
+            .select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                    F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Every usable embedding along the strongest uncorrelated directions, a row per component."""
+    vectors = grid_vectors(read_corpus(spark, data_dir, "embeddings"))
+    fitted = fit_whitening(vectors, components)
+    if fitted is None:
+        return spark.createDataFrame([], WHITENED_COLUMNS)
+    explained = F.array(*[F.lit(float(x)) for x in fitted.explained]).cast("array<double>")
+    return (whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+                    "whitened", explained[F.col("place")].alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; ``held_out`` marks those whose labels are not learned from."""
+    docs = read_corpus(spark, data_dir, "documents")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_corpus(spark, data_dir, "labels").where(~unseen).select("doc_id", F.col("quality").alias("good"))
+    return (score_quality(docs, fit_line_quality(docs, labels))
+            .select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
