@@ -212,51 +212,3 @@ def control_gate(key, chunks, state: GroupState):
         state.update((int(blocked),))
     if keep:
         yield pd.DataFrame(keep, columns=["seq", "ts", "word"])
-
-
-# --- long rides: a START whose END did not come by the deadline ----------------
-
-LONG_STATE = T.StructType([
-    T.StructField("start_ingest", T.TimestampType()), T.StructField("start_time", T.TimestampType()),
-    T.StructField("driver_id", T.LongType()), T.StructField("taxi_id", T.LongType()),
-    T.StructField("first_end", T.TimestampType()), T.StructField("alerted", T.BooleanType()),
-])
-
-LONG_OUTPUT = T.StructType([
-    T.StructField("ride_id", T.LongType()), T.StructField("driver_id", T.LongType()),
-    T.StructField("taxi_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
-])
-
-
-def deadline_watcher(limit_us: int):
-    """Hold each ride's earliest-arriving START and earliest END; alert at the deadline.
-
-    The deadline is the START's start time plus the limit, as an event-time
-    timeout: when the watermark passes it and no END ended by then, the ride
-    is reported. An END that arrives first is remembered and clears the START.
-    """
-
-    def watch(key, chunks, state: GroupState):
-        s_ing, s_time, drv, taxi, first_end, alerted = state.get if state.exists else (None,) * 5 + (False,)
-        if state.hasTimedOut:
-            # Rows older than the watermark are dropped before they get here, so the
-            # ride's state can go once its deadline has been judged.
-            state.remove()
-            if s_time is not None and not alerted and (
-                    first_end is None or _micros(first_end) > _micros(s_time) + limit_us):
-                yield pd.DataFrame([(key[0], drv, taxi, s_time)], columns=LONG_OUTPUT.fieldNames())
-            return
-        batch = _rows(chunks, ["ingest_time"])
-        for row in batch.itertuples(index=False):
-            if row.is_start:
-                if s_ing is None or _micros(row.ingest_time) < _micros(s_ing):
-                    s_ing, s_time, drv, taxi = row.ingest_time, row.start_time, row.driver_id, row.taxi_id
-            elif not pd.isna(row.end_time):
-                if first_end is None or _micros(row.end_time) < _micros(first_end):
-                    first_end = row.end_time
-        state.update((s_ing, s_time, drv, taxi, first_end, alerted))
-        if s_time is not None:
-            deadline_ms = (_micros(s_time) + limit_us) // 1000
-            state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-
-    return watch
