@@ -120,3 +120,29 @@ def payment_mix_hourly(fares: DataFrame) -> DataFrame:
     return (fares.groupBy(hour_start("start_time").alias("hour_start"),
                           clean_payment_type().alias("payment_type"))
             .agg(F.count(F.lit(1)).alias("fares"), money_sum("total_fare").alias("total")))
+
+
+def merged_latest(version: str, columns: list[str]) -> list[Column]:
+    """Aggregates that give each of ``columns`` as of the rows with the greatest ``version``.
+
+    Where several rows share it, each column takes its greatest value that is not null.
+    """
+    return [F.max(F.struct(version, c))[c].alias(c) for c in columns]
+
+
+def earnings_report(fares: DataFrame) -> DataFrame:
+    """Earnings from current fares by day, payment type and driver, with all subtotals and the grand total.
+
+    ``by_day``, ``by_payment_type`` and ``by_driver`` say what a row is broken down by, which tells fares
+    without a payment type from a total over all types. Money is summed in whole cents. Fares are added up once at the finest
+    level, and all subtotals come from those sums.
+    """
+    current = fares.groupBy("ride_id").agg(*merged_latest("ingest_time", ["start_time", "payment_type", "driver_id", "tip", "total_fare"]))
+    whole = {c: F.round(F.col(c).cast("double"), 2).cast("decimal(18,2)") for c in ("tip", "total_fare")}
+    finest = (current.groupBy(utc_date("start_time").alias("day"), clean_payment_type().alias("payment_type"), "driver_id")
+              .agg(F.count(F.lit(1)).alias("fares"), F.sum(whole["tip"]).alias("tips"), F.sum(whole["total_fare"]).alias("totals")))
+    return (finest.cube("day", "payment_type", "driver_id")
+            .agg((F.grouping("day") == 0).alias("by_day"), (F.grouping("payment_type") == 0).alias("by_payment_type"),
+                 (F.grouping("driver_id") == 0).alias("by_driver"), F.sum("fares").alias("fares"),
+                 F.sum("tips").cast("double").alias("tip_sum"), F.sum("totals").cast("double").alias("total_sum"))
+            .select("by_day", "by_payment_type", "by_driver", "day", "payment_type", "driver_id", "fares", "tip_sum", "total_sum"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import grid_cell, ride_in_box
 from ..functions.time import hour_start
-from .fares import latest_fares, money_sum
+from .fares import latest_fares, merged_latest, money_sum
 
 RIDE_FIELDS = ["start_time", "start_lon", "start_lat", "end_lon", "end_lat",
                "passenger_cnt", "taxi_id", "driver_id"]
@@ -181,3 +181,17 @@ def tips_by_pickup_cell(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return (city.join(current, "ride_id").groupBy("start_cell")
             .agg(F.count(F.lit(1)).alias("rides"), money_sum("tip").alias("tip_sum"),
                  F.avg(F.col("tip").cast("double")).alias("avg_tip")))
+
+
+def fare_at_ride_end(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """The fare known for each ride when its first END arrived, before any later correction.
+
+    Rides whose fare came later are listed without one. Both feeds are shuffled once, by ride: the
+    fare in force is an aggregate over the join's own partitions.
+    """
+    ends = rides.where(~F.col("is_start")).groupBy("ride_id").agg(F.min("ingest_time").alias("end_arrived"))
+    known = fares.select("ride_id", F.col("ingest_time").alias("fare_arrived"), *FARE_FIELDS)
+    in_time = (ends["ride_id"] == known["ride_id"]) & (known["fare_arrived"] <= ends["end_arrived"])
+    return (ends.join(known, in_time, "left").drop(known["ride_id"]).groupBy("ride_id")
+            .agg(F.first("end_arrived").alias("end_arrived"), F.max("fare_arrived").alias("_latest"), *merged_latest("fare_arrived", FARE_FIELDS))
+            .select("ride_id", "end_arrived", F.col("_latest").alias("fare_arrived"), *FARE_FIELDS))

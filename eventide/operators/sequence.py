@@ -8,8 +8,8 @@ keys instead:
 1. one aggregate counts the rows per key; keys above ``rows_per_block`` are
    *hot* (there are at most ``rows / rows_per_block`` of them);
 2. for hot keys only, ``percentile_approx`` of the first order column gives
-   block boundaries, collected to the driver (a table bounded by the number of
-   hot keys times the block count) so every later stage sees the very same
+   block boundaries, collected to the driver (at most one for every
+   ``rows_per_block`` rows, and ``MOST_BOUNDARIES`` in all) so every later stage sees the very same
    boundaries, also when a stage is re-run after an executor loss;
 3. each row's block is the number of its key's boundaries below its first
    order value, so blocks are consecutive ranges of the order and rows equal
@@ -36,6 +36,7 @@ BLOCK = "_blk"
 KEY = "_key"
 ROWS_PER_BLOCK_CONF = "eventide.sequence.rowsPerBlock"
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
+MOST_BOUNDARIES = 1_000_000  # held by the driver; beyond it, blocks get larger
 
 _LOCAL = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
 _MERGE = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
@@ -64,7 +65,7 @@ class Blocked:
 
 
 def plan_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                rows_per_block: int | None = None, max_blocks: int | None = None) -> Blocked:
+                rows_per_block: int | None = None) -> Blocked:
     """Tag rows with their key struct and block number (see module docs).
 
     Runs two small jobs: the per-key counts of hot keys and, when there are
@@ -84,16 +85,22 @@ def plan_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     if not hot:
         return Blocked(keyed.drop("_ord").withColumn(BLOCK, F.lit(0)), False)
 
-    cap = max_blocks or 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    blocks = max(2, min(cap, max(-(-r["_n"] // limit) for r in hot)))
-    fractions = [i / blocks for i in range(1, blocks)]
+    limit = max(limit, -(-sum(r["_n"] for r in hot) // MOST_BOUNDARIES))
+    sizes = [(r[KEY], -(-r["_n"] // limit)) for r in hot]
+    most = max(n for _, n in sizes)
+    if most < 2:
+        return Blocked(keyed.drop("_ord").withColumn(BLOCK, F.lit(0)), False)
     key_type = keyed.schema[KEY].dataType
-    hot_df = spark.createDataFrame([(r[KEY],) for r in hot], T.StructType([T.StructField(KEY, key_type)]))
-    bounds = (keyed.join(F.broadcast(hot_df), KEY, "left_semi")
-              .groupBy(KEY).agg(F.percentile_approx("_ord", fractions, 10 * blocks).alias("_bounds"))
-              .collect())
+    hot_df = spark.createDataFrame(sizes, T.StructType([T.StructField(KEY, key_type), T.StructField("_blocks", T.IntegerType())]))
+    # Quantiles for the busiest key; the others take every few of them, as many as their own rows need.
+    fractions = [i / most for i in range(1, most)]
+    own = F.transform(F.sequence(F.lit(1), F.col("_blocks") - 1),
+                      lambda i: F.element_at("_bounds", F.greatest(F.round(i * most / F.col("_blocks")).cast("int"), F.lit(1))))
+    bounds = (keyed.join(F.broadcast(hot_df.where("_blocks > 1")), KEY)
+              .groupBy(KEY, "_blocks").agg(F.percentile_approx("_ord", fractions, 10 * most).alias("_bounds"))
+              .select(KEY, own.alias("_bounds")).collect())
     bounds_df = spark.createDataFrame(
-        [(r[KEY], sorted(set(b for b in r["_bounds"] if b is not None))) for r in bounds],
+        [(r[KEY], sorted(set(b for b in r["_bounds"] or [] if b is not None))) for r in bounds],
         T.StructType([T.StructField(KEY, key_type), T.StructField("_bounds", T.ArrayType(T.DoubleType()))]))
     tagged = (keyed.join(F.broadcast(bounds_df), KEY, "left")
               .withColumn(BLOCK, F.coalesce(

@@ -18,6 +18,11 @@ def hourly_tips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_max_tips(read_fares(spark, data_dir))
 
 
+def earnings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earnings by day, payment type and driver with every subtotal and the grand total."""
+    return ops.earnings_report(read_fares(spark, data_dir))
+
+
 def running_hourly_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver-hour total with the hour's leader so far in driver-id order."""
     return ops.running_hourly_leader(read_fares(spark, data_dir))
@@ -102,3 +107,15 @@ SELECT make_timestamp(epoch_us(start_time) // 3600000000 * 3600000000) AS hour_s
        round(sum(CAST(total_fare AS DOUBLE)), 2) AS total
 FROM taxi_fares GROUP BY 1, 2
 """
+
+EARNINGS_REPORT_SQL = """
+WITH v AS (SELECT *, rank() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) AS version FROM taxi_fares),
+f AS (SELECT ride_id, CAST(make_timestamp(epoch_us(max(start_time))) AS DATE) AS day, max(driver_id) AS driver_id,
+             upper(regexp_replace(max(payment_type), '^\\s+|\\s+$', '', 'g')) AS payment_type,
+             CAST(round(CAST(max(tip) AS DOUBLE), 2) AS DECIMAL(18, 2)) AS tip,
+             CAST(round(CAST(max(total_fare) AS DOUBLE), 2) AS DECIMAL(18, 2)) AS total
+      FROM v WHERE version = 1 GROUP BY ride_id)
+SELECT grouping(day) = 0 AS by_day, grouping(payment_type) = 0 AS by_payment_type, grouping(driver_id) = 0 AS by_driver,
+       day, payment_type, driver_id, count(*) AS fares, CAST(sum(tip) AS DOUBLE) AS tip_sum, CAST(sum(total) AS DOUBLE) AS total_sum
+FROM f GROUP BY CUBE (day, payment_type, driver_id)
+"""

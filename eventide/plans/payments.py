@@ -28,6 +28,11 @@ def account_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.account_daily_spend(read_txns(spark, data_dir))
 
 
+def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its account's activity in the 24 hours before it."""
+    return ops.card_velocity_features(read_txns(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over views named after the feeds), used as test oracles.
 _SEQUENCED_TXNS = """
 WITH t AS (SELECT DISTINCT ON (txn_id) * FROM account_txns ORDER BY txn_id),
@@ -55,3 +60,13 @@ SELECT account_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, count(*) A
        round(sum(amount), 2) AS net_amount, max(amount) AS max_amount
 FROM (SELECT DISTINCT ON (txn_id) * FROM account_txns ORDER BY txn_id) GROUP BY 1, 2
 """
+
+CARD_VELOCITY_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM account_txns ORDER BY txn_id)
+SELECT txn_id, account_id, ts, amount, count(p.id) AS prior_txns,
+       CAST(coalesce(sum(CAST(p.paid AS DECIMAL(28, 6))), 0) AS DOUBLE) AS prior_spend, count(*) FILTER (p.paid < 1) AS prior_tiny,
+       (SELECT (epoch_us(t.ts) - max(epoch_us(q.ts))) / 1e6 FROM t q WHERE q.account_id = t.account_id AND q.ts < t.ts) AS since_prev_s
+FROM t LEFT JOIN (SELECT txn_id AS id, account_id AS account, ts AS paid_at, amount AS paid FROM t) p
+  ON account = account_id AND paid_at < ts AND paid_at >= ts - INTERVAL 24 HOURS
+GROUP BY txn_id, account_id, ts, amount
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, export, matching, rides as ops, timelines
+from ..operators import approx, export, matching, occupancy, rides as ops, timelines
 from ..sources import read_fares, read_rides
 from .sql_fragments import (RIDE_IN_BOX, cell, d, event_time, hour_start, in_box, valid,
                             whole_minutes, whole_seconds)
@@ -156,12 +156,23 @@ def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_city_rides_by_cell(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write in-city events as a Parquet table with one folder per pick-up cell.
 
-    Rows are first clustered by cell so each task writes few files per folder.
+    Rows are first clustered by cell so each task writes few files per folder; a busy
+    cell is split over several tasks.
     """
-    city_rides_by_cell(spark, data_dir).repartition("start_cell").write.partitionBy(
+    city_rides_by_cell(spark, data_dir).hint("rebalance", "start_cell").write.partitionBy(
         "start_cell").mode("errorifexists").parquet(out_path)
 
 
+def double_booked_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose taxi was on other rides at the same time, a sign of cloned or placeholder ids."""
+    return occupancy.double_booked_taxis(read_rides(spark, data_dir))
+
+
+def fleet_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied time, taxis in use and the most rides at once, hour by hour."""
+    return occupancy.fleet_occupancy_hourly(read_rides(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the feeds), used as test oracles.
 
@@ -351,3 +362,26 @@ def ride_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RIDE_STARTS_SQL = f"SELECT {_RIDE_COLS} FROM taxi_rides WHERE is_start"
+
+_FINISHED_RIDES = """
+WITH r AS (SELECT * FROM (
+  SELECT DISTINCT ON (ride_id) ride_id, taxi_id, driver_id, start_time, end_time FROM taxi_rides
+  WHERE NOT is_start AND end_time IS NOT NULL
+  ORDER BY ride_id, ingest_time DESC, taxi_id DESC NULLS LAST, driver_id DESC NULLS LAST, start_time DESC NULLS LAST, end_time DESC)
+  WHERE end_time > start_time)
+"""
+
+DOUBLE_BOOKED_TAXIS_SQL = _FINISHED_RIDES + """
+SELECT a.ride_id, a.taxi_id, a.driver_id, a.start_time, a.end_time, count(*) AS overlaps
+FROM r a JOIN r b ON a.taxi_id IS NOT DISTINCT FROM b.taxi_id AND a.ride_id IS DISTINCT FROM b.ride_id
+  AND a.start_time < b.end_time AND b.start_time < a.end_time
+GROUP BY ALL
+"""
+
+FLEET_OCCUPANCY_HOURLY_SQL = _FINISHED_RIDES + """,
+p AS (SELECT h, taxi_id, greatest(start_time, h) AS s, least(end_time, h + INTERVAL 1 HOUR) AS e
+      FROM (SELECT *, unnest(generate_series(date_trunc('hour', start_time), end_time - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM r))
+SELECT a.h AS hour_start, count(*) AS rides, count(DISTINCT a.taxi_id) AS taxis,
+       sum(epoch_us(a.e) - epoch_us(a.s)) / 1e6 AS busy_s, max(a.open) AS peak_rides
+FROM (SELECT p.*, (SELECT count(*) FROM p q WHERE q.h = p.h AND q.s <= p.s AND q.e > p.s) AS open FROM p) a GROUP BY a.h
+"""

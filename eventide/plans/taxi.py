@@ -16,13 +16,9 @@ def rides_with_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.rides_with_fares(read_rides(spark, data_dir), read_fares(spark, data_dir))
 
 
-def stream_rides_with_fares(spark: SparkSession, data_dir: str,
-                            tolerance_seconds: int = 120) -> DataFrame:
-    """Final result of the bounded streaming join: START/fare pairs whose start
-    times differ by at most the tolerance."""
-    joined = joins.rides_with_fares(read_rides(spark, data_dir), read_fares(spark, data_dir))
-    gap = F.abs(F.unix_micros("start_time") - F.unix_micros("fare_start_time"))
-    return joined.where(gap <= F.lit(tolerance_seconds * 1_000_000))
+def fare_at_ride_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare each passenger was charged: the one known when the ride's end was reported."""
+    return joins.fare_at_ride_end(read_rides(spark, data_dir), read_fares(spark, data_dir))
 
 
 def rides_and_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,3 +214,12 @@ STREAM_LATE_FARES_SQL = _LATE_FLAGS + """
 SELECT ride_id, driver_id, start_time, ingest_time, window_end_us // 1000 AS window_end_ms, watermark
 FROM flagged WHERE late
 """
+
+FARE_AT_RIDE_END_SQL = """
+WITH e AS (SELECT ride_id, min(ingest_time) AS end_arrived FROM taxi_rides WHERE NOT is_start GROUP BY ride_id),
+f AS (SELECT e.ride_id, e.end_arrived, a.* EXCLUDE (ride_id), rank() OVER (PARTITION BY e.ride_id ORDER BY a.ingest_time DESC NULLS LAST) AS place
+      FROM e LEFT JOIN taxi_fares a ON a.ride_id = e.ride_id AND a.ingest_time <= e.end_arrived)
+SELECT ride_id, any_value(end_arrived) AS end_arrived, max(ingest_time) AS fare_arrived, max(payment_type) AS payment_type,
+       max(tip) AS tip, max(tolls) AS tolls, max(total_fare) AS total_fare
+FROM f WHERE place = 1 GROUP BY ride_id
+"""

@@ -9,6 +9,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (payments.card_velocity_features, payments.CARD_VELOCITY_FEATURES_SQL),
     (payments.fraud_detection_job, payments.FRAUD_ALERTS_SQL),
     (payments.fraud_alerts_within, payments.FRAUD_ALERTS_WITHIN_SQL),
     (payments.alerts_per_account, payments.ALERTS_PER_ACCOUNT_SQL),

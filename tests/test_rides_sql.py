@@ -6,6 +6,8 @@ from eventide.plans import rides as plans
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (plans.double_booked_taxis, plans.DOUBLE_BOOKED_TAXIS_SQL),
+    (plans.fleet_occupancy_hourly, plans.FLEET_OCCUPANCY_HOURLY_SQL),
     (plans.ride_cleansing_job, plans.RIDE_CLEANSING_SQL),
     (plans.enrich_ride_cells, plans.RIDE_CELLS_SQL),
     (plans.city_rides_by_cell, plans.CITY_RIDE_CELLS_SQL),

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.sequence import neighbors, running_aggregates
+from eventide.operators import sequence
+from eventide.operators.sequence import neighbors, plan_blocks, running_aggregates
 
 
 def _data(spark):
@@ -69,3 +70,20 @@ def test_global_order_without_keys(spark):
     w = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("*", F.max("v").over(w).alias("m"))
     assert got.select("o", "v", "m").exceptAll(want.select("o", "v", "m")).count() == 0
+
+
+def test_boundaries_are_bounded(spark, monkeypatch):
+    """Keys get as many blocks as their own rows need, and the driver holds a bounded number of boundaries."""
+    sizes = {1: 4000, 2: 1500, 3: 600, 4: 101, **{k: 90 for k in range(10, 40)}}
+    rows = spark.createDataFrame([(k, i) for k, n in sizes.items() for i in range(n)], "k int, o int")
+
+    def blocks(limit):
+        tagged = plan_blocks(rows, ["k"], ["o"], limit).df
+        return {r["k"]: (r["blocks"], r["most"]) for r in tagged.groupBy("k", "_blk").count().groupBy("k").agg(
+            F.count("*").alias("blocks"), F.max("count").alias("most")).collect()}
+
+    found = blocks(100)
+    assert sum(n - 1 for n, _ in found.values()) <= sum(sizes.values()) / 100
+    assert max(most for _, most in found.values()) <= 160 and found[4][0] == 2 and found[10][0] == 1
+    monkeypatch.setattr(sequence, "MOST_BOUNDARIES", 10)
+    assert sum(n - 1 for n, _ in blocks(100).values()) <= 10
