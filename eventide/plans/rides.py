@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, export, matching, occupancy, rides as ops, timelines
+from ..operators import approx, export, forecast, matching, occupancy, rides as ops, timelines
 from ..sources import read_fares, read_rides
 from .sql_fragments import (RIDE_IN_BOX, cell, d, event_time, hour_start, in_box, valid,
                             whole_minutes, whole_seconds)
@@ -168,6 +168,11 @@ def double_booked_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.double_booked_taxis(read_rides(spark, data_dir))
 
 
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected pick-ups per city zone and hour of the coming week."""
+    return forecast.demand_forecast(read_rides(spark, data_dir))
+
+
 def fleet_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied time, taxis in use and the most rides at once, hour by hour."""
     return occupancy.fleet_occupancy_hourly(read_rides(spark, data_dir))

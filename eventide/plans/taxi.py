@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_millis, event_time
-from ..operators import export, joins, lateness
+from ..operators import export, joins, lateness, trip_facts
+from ..session import checkpoint_dir
 from ..sources import read_fares, read_rides
 from .sql_fragments import cell, in_box
 
@@ -21,6 +24,16 @@ def fare_at_ride_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.fare_at_ride_end(read_rides(spark, data_dir), read_fares(spark, data_dir))
 
 
+def trip_facts_job(spark: SparkSession, data_dir: str, table: str | None = None, batch: int = 0) -> DataFrame:
+    """Merge both feeds into the trip table at ``table`` (a new one by default) and read it.
+
+    Rides that are unfinished or invalid are set aside there with a reason.
+    """
+    table = table or f"{checkpoint_dir(spark)}/trip-facts-{uuid.uuid4().hex}"
+    trip_facts.merge_batch(read_rides(spark, data_dir), read_fares(spark, data_dir), table, batch)
+    return trip_facts.read_trips(spark, table)
+
+
 def rides_and_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's START paired with its fare, one waiting slot per side."""
     return joins.pair_rides_fares(read_rides(spark, data_dir), read_fares(spark, data_dir))
@@ -223,3 +236,20 @@ SELECT ride_id, any_value(end_arrived) AS end_arrived, max(ingest_time) AS fare_
        max(tip) AS tip, max(tolls) AS tolls, max(total_fare) AS total_fare
 FROM f WHERE place = 1 GROUP BY ride_id
 """
+
+TRIP_FACTS_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE is_start
+           ORDER BY ride_id, ingest_time DESC, start_time DESC, start_lon DESC NULLS LAST, start_lat DESC NULLS LAST, passenger_cnt DESC NULLS LAST),
+e AS (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE NOT is_start
+      ORDER BY ride_id, ingest_time DESC, start_time DESC, end_time DESC NULLS LAST, end_lon DESC NULLS LAST),
+f AS (SELECT DISTINCT ON (ride_id) * FROM taxi_fares
+      ORDER BY ride_id, ingest_time DESC, payment_type DESC NULLS LAST, tip DESC NULLS LAST, tolls DESC, total_fare DESC NULLS LAST),
+t AS (SELECT s.ride_id, s.driver_id, s.taxi_id, s.start_time, e.end_time, s.start_lon, s.start_lat, e.end_lon, e.end_lat, s.passenger_cnt
+      FROM s JOIN e USING (ride_id))
+SELECT t.ride_id, CAST(make_timestamp(epoch_us(start_time)) AS DATE) AS day, t.driver_id, t.taxi_id, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) // 60000000 AS minutes, {cell('start_lon', 'start_lat')} AS start_cell,
+       {cell('end_lon', 'end_lat')} AS end_cell, passenger_cnt,
+       upper(regexp_replace(f.payment_type, '^\\s+|\\s+$', '', 'g')) AS payment_type, f.tip, f.tolls, f.total_fare
+FROM t LEFT JOIN (SELECT ride_id, payment_type, tip, tolls, total_fare FROM f) f USING (ride_id)
+WHERE end_time >= start_time AND {in_box('start_lon', 'start_lat')} AND {in_box('end_lon', 'end_lat')}
+"""
