@@ -30,9 +30,8 @@ def double_booked_taxis(rides: DataFrame) -> DataFrame:
     """
     trips = finished_rides(rides)
     fields = ["taxi_id", "ride_id", "driver_id", "start_time", "end_time"]
-    moments = trips.select(*fields, F.explode(F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("opens")),
-                                                      F.struct(F.col("end_time").alias("at"), F.lit(0).alias("opens")))).alias("m"))
-    moments = moments.select(*fields, "m.at", "m.opens")
+    moments = trips.select(*fields, F.inline(F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("opens")),
+                                                     F.struct(F.col("end_time").alias("at"), F.lit(0).alias("opens")))))
     counted = running_aggregates(moments, ["taxi_id"], ["at", "opens", "ride_id"],  # ends before starts of the same time
                                  {"begun": ("sum", F.col("opens")), "over": ("sum", 1 - F.col("opens"))})
     overlaps = F.sum(F.when(F.col("opens") == 0, F.col("begun")).otherwise(-F.col("over"))) - 1
@@ -54,9 +53,9 @@ def fleet_occupancy_hourly(rides: DataFrame) -> DataFrame:
                       F.least("end", (F.col("hour") + 1) * MICROS_PER_HOUR).alias("end")))
     totals = (pieces.groupBy("hour", "taxi_id").agg(F.count(F.lit(1)).alias("rides"), F.sum(F.col("end") - F.col("start")).alias("busy"))
               .groupBy("hour").agg(F.sum("rides").alias("rides"), F.count("taxi_id").alias("taxis"), F.sum("busy").alias("busy")))
-    changes = (pieces.select("hour", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
-                                                       F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("m"))
-               .groupBy("hour", "m.at").agg(F.sum("m.change").alias("change")))
+    changes = (pieces.select("hour", F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                                      F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))))
+               .groupBy("hour", "at").agg(F.sum("change").alias("change")))
     peaks = (running_aggregates(changes, ["hour"], ["at"], {"level": ("sum", F.col("change"))})
              .groupBy("hour").agg(F.max("level").alias("peak_rides")))
     return totals.join(peaks, "hour").select(

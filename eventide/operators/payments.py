@@ -71,8 +71,8 @@ def card_velocity_features(txns: DataFrame, window_seconds: int = 24 * 3600) ->
         return F.struct(F.lit(place).alias("place"), time.alias("at"), F.lit(sign).cast("long").alias("txns"), (spend * sign).alias("spend"),
                         (tiny * sign).alias("tiny"), seen.alias("seen"))
 
-    steps = unique_txns(txns).select(*fields, F.explode(F.array(step(0, at, 0), step(1, at, 1, at), step(2, at + window_us, -1))).alias("s"))
-    known = running_aggregates(steps.select(*fields, "s.*"), ["account_id"], ["at", "place", "txn_id"], {
+    steps = unique_txns(txns).select(*fields, F.inline(F.array(step(0, at, 0), step(1, at, 1, at), step(2, at + window_us, -1))))
+    known = running_aggregates(steps, ["account_id"], ["at", "place", "txn_id"], {
         "prior_txns": ("sum", F.col("txns")), "prior_spend": ("sum", F.col("spend")), "prior_tiny": ("sum", F.col("tiny")),
         "last_seen": ("max", F.col("seen"))})
     return known.where(F.col("place") == 0).select(

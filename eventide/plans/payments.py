@@ -70,3 +70,11 @@ FROM t LEFT JOIN (SELECT txn_id AS id, account_id AS account, ts AS paid_at, amo
   ON account = account_id AND paid_at < ts AND paid_at >= ts - INTERVAL 24 HOURS
 GROUP BY txn_id, account_id, ts, amount
 """
+
+STREAM_CARD_VELOCITY_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM account_txns ORDER BY txn_id)
+SELECT t.txn_id, t.account_id, t.ts, t.amount, count(p.txn_id) AS prior_txns,
+       CAST(coalesce(sum(CAST(p.amount AS DECIMAL(28, 6))), 0) AS DOUBLE) AS prior_spend, count(*) FILTER (p.amount < 1) AS prior_tiny
+FROM t LEFT JOIN t p ON p.account_id = t.account_id AND p.txn_id < t.txn_id AND p.ts < t.ts AND p.ts >= t.ts - INTERVAL 24 HOURS
+GROUP BY ALL
+"""
