@@ -25,9 +25,12 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +39,7 @@ from tokenizers import Tokenizer
 from .packing import pack, unpack
 from .tables import sized, stored
 
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 20
 FILE_SCHEMA = ("shard int, block int, first long, doc_ids array<long>, lengths array<long>, "
                "first_words array<long>, words binary, escaped binary")
 
@@ -44,66 +47,82 @@ FILE_SCHEMA = ("shard int, block int, first long, doc_ids array<long>, lengths a
 class CachingEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    Such a tokenizer never merges over a space that a word follows, so a text's ids are
-    those of the parts between such spaces. The parts seen so far are kept, up to a bound.
+    Such a tokenizer never merges over a space that a word follows, so a text's ids are those of the parts
+    between such spaces; and inside a part it never merges from letters to digits or marks. Arrow finds the distinct parts, and only
+    new pieces of new parts reach the tokenizer's model. Characters that Unicode versions might class differently, and texts that name a
+    special token, take the tokenizer's own way through whole parts or texts. What was seen is kept up to a number of characters.
     """
 
     CUT = re.compile(r" (?=\S)")
-    MOST_PARTS = 1_000_000
+    PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+| ?[0-9]+| ?[^\sA-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|\s+(?!\S)|\s+")
+    PLAIN = re.compile(r"[\n!-~\u00c0-\u024f]+")
+    FIRST = "\U0010ffff"  # before the first part of a text, which has no space before it
+    MOST_CHARACTERS = 1 << 25
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        size = self.tokenizer.get_vocab_size()
-        self.opens_word = np.array([self.tokenizer.id_to_token(i).startswith("\u0120") for i in range(size)])
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.needs_whole = re.compile("|".join(map(re.escape, [self.FIRST, *special])))
+        # The model reads bytes as characters: printable ones as they are, the others from U+0100 up.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.shown = {b: b for b in shown} | {b: 256 + n for n, b in enumerate(sorted(set(range(256)).difference(shown)))}
         self._forget()
 
     def _forget(self) -> None:
+        self.size = 0
+        self.pieces: dict[str, list[int]] = {}
         self.place: dict[str, int] = {}
         self.ids = np.empty(0, dtype=np.uint32)
         self.begin = np.zeros(1, dtype=np.int64)
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, parts: list[str]) -> None:
-        """Encode the parts not seen yet.
+    def _plain_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of parts without a space in them, and how many each part has."""
+        pieces = self.PIECES.findall(" " + " ".join(parts))  # each part begins with the only piece that has a space
+        for piece in set(pieces).difference(self.pieces):
+            self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.shown))]
+        found = list(map(self.pieces.__getitem__, pieces))
+        opens = np.flatnonzero(pc.starts_with(pa.array(pieces), " "))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32), np.add.reduceat(np.fromiter(map(len, found), dtype=np.int64), opens)
 
-        Parts whose only space is at their start are encoded together, as each begins at
-        the only token that opens with a space; others are encoded one by one.
-        """
-        new = set(parts).difference(self.place)
-        if len(self.place) + len(new) > self.MOST_PARTS:
+    def _learn(self, parts: list[str]) -> None:
+        """Encode the distinct ``parts`` not seen yet."""
+        new = [p for p in parts if p not in self.place]
+        self.size += sum(map(len, new))
+        if self.size > self.MOST_CHARACTERS:
             self._forget()
-            new = set(parts)
-        plain = [p for p in new if p.rfind(" ") == 0]
-        other = list(new.difference(plain))
-        ids = np.concatenate([np.empty(0, dtype=np.uint32),
-                              *self._whole(["".join(plain[i:i + 4096]) for i in range(0, len(plain), 4096)])])
-        single = self._whole(other)
-        ends = np.append(np.flatnonzero(self.opens_word[ids])[1:], len(ids)) if plain else np.empty(0, dtype=np.int64)
-        ends = np.concatenate([ends, len(ids) + np.cumsum([len(x) for x in single], dtype=np.int64)])
-        self.place.update(zip(plain + other, range(len(self.place), len(self.place) + len(new))))
-        self.begin = np.concatenate([self.begin, self.begin[-1] + ends])
-        self.ids = np.concatenate([self.ids, ids, *single])
+            new, self.size = parts, sum(map(len, parts))
+        if not new:
+            return
+        plain = [p for p in new if self.PLAIN.fullmatch(p)]
+        rest = list(set(new).difference(plain)) if len(plain) < len(new) else []
+        ids, counts = self._plain_ids(plain) if plain else (self.ids[:0], self.begin[:0])
+        single = self._whole([p[1:] if p.startswith(self.FIRST) else " " + p for p in rest])
+        self.place.update(zip(plain + rest, range(len(self.place), len(self.place) + len(new))))
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(np.concatenate([counts, np.array(list(map(len, single)), dtype=np.int64)]))])
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(single), dtype=np.uint32)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        parts, ends = [], []
-        for text in texts:
-            first, *rest = self.CUT.split(text)
-            parts.append(first)
-            parts += [" " + p for p in rest]
-            ends.append(len(parts))
-        if not parts:
-            return []
-        self._learn(parts)
-        at = np.fromiter(map(self.place.__getitem__, parts), dtype=np.int64, count=len(parts))
-        begin, size = self.begin[at], self.begin[at + 1] - self.begin[at]
-        done = np.cumsum(size)
-        ids = self.ids[np.repeat(begin - (done - size), size) + np.arange(done[-1])]
-        return np.split(ids, done[np.array(ends) - 1][:-1])
+        """The ids of each text, as the tokenizer itself gives them."""
+        whole = [i for i, t in enumerate(texts) if self.needs_whole.search(t)]
+        marked = pa.array([self.FIRST + t if t else "" for t in texts], type=pa.large_string())
+        parts = pc.split_pattern(marked, " ")
+        coded = parts.flatten().dictionary_encode()
+        distinct, at, ends = coded.dictionary.to_pylist(), coded.indices.to_numpy(), parts.offsets.to_numpy()[1:] - parts.offsets.to_numpy()[0]
+        if any(not c or c.isspace() for c in pc.utf8_slice_codeunits(coded.dictionary, 0, 1).unique().to_pylist()):  # a space before a space, or at an end, cuts nothing
+            lists = [self.CUT.split(t) if t else [] for t in marked.to_pylist()]
+            coded = pa.array(list(chain.from_iterable(lists)), type=pa.large_string()).dictionary_encode()
+            distinct, at, ends = coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.cumsum(list(map(len, lists)), dtype=np.int64)
+        self._learn(distinct)
+        at = np.fromiter(map(self.place.__getitem__, distinct), dtype=np.int64, count=len(distinct))[at]
+        ids = pa.LargeListArray.from_arrays(self.begin, self.ids).take(pa.array(at))
+        found = np.split(ids.flatten().to_numpy(), (ids.offsets.to_numpy() - ids.offsets[0].as_py())[ends])[:-1]
+        for i, own in zip(whole, self._whole([texts[i] for i in whole])):
+            found[i] = np.array(own, dtype=np.uint32)
+        return found
 
 
 @lru_cache(maxsize=1)

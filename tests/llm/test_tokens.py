@@ -14,7 +14,7 @@ from eventide.llm.language import fit_languages, identify_languages
 from eventide.llm.mixing import mix
 from eventide.llm.packing import pack, unpack
 from eventide.llm.token_counts import SPACE, PieceCounter
-from eventide.llm.token_files import read_token_counts, write_token_files
+from eventide.llm.token_files import CachingEncoder, read_token_counts, write_token_files
 from tests.llm.samples import odd_rows, table
 
 
@@ -32,7 +32,6 @@ def test_token_files_hold_every_id(spark, scratch_dir):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(table(spark, rows), f"{scratch_dir}/tokens", model, 2)
     tokenizer, want, start = Tokenizer.from_file(model), [], 0
-    tokenizer.encode_special_tokens = True
     for i, t in sorted(rows):
         ids = tokenizer.encode(t or "", add_special_tokens=False).ids + [2]
         want.append((i, start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())))
@@ -40,6 +39,18 @@ def test_token_files_hold_every_id(spark, scratch_dir):
     assert sorted(map(tuple, read_token_counts(spark, f"{scratch_dir}/tokens").collect())) == want
 
 
+def test_encoder_equals_the_tokenizer_on_odd_characters():
+    """Made-up texts of spaces, marks, rare scripts, controls, and names of special tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = f.read()
+    tokenizer, encoder, rng = Tokenizer.from_str(model), CachingEncoder(model), random.Random(1)
+    signs = [*"ab Z9.,'\n\t  éß×÷½²漢🙂\u200b\x1c\x85_-", "<|endoftext|>", "'ll", " the", "\U0010ffff", "\r\n"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(3000)] + ["", " ", " a ", "\n"]
+    encoder.MOST_CHARACTERS = 5000  # forgets now and then
+    found = [ids for i in range(0, len(texts), 7) for ids in encoder.encode(texts[i:i + 7])]
+    assert [list(ids) for ids in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_piece_counts_equal_the_tokenizer():
     rng = random.Random(5)
     pieces = sorted({"".join(rng.choices("abc" + SPACE, k=rng.randint(2, 4))) for _ in range(60)})
