@@ -131,8 +131,8 @@ def scan_licenses(files: DataFrame, notices: Mapping[str, Sequence[str]] | None
 
     ``files`` needs ``path`` (with ``/`` between directories) and ``text``; other columns are
     ignored. ``notices`` are the templates by licence, :func:`known_licenses` if not given. A
-    licence file is one named so (``LICENSE``, ``COPYING.txt``) or one that holds nothing but
-    notices; it speaks for its directory and all below, until a nearer one does.
+    licence file is one named so (``LICENSE``, ``COPYING.txt``); it speaks for its directory and
+    all below, until a nearer one does. Any other file's notice speaks for that file alone.
 
     Returns one row per input row: ``path``, ``license`` (null if none is known),
     ``found`` (``notice`` or ``inherited``), ``similarity`` and ``declared_in``, the path of
@@ -140,20 +140,16 @@ def scan_licenses(files: DataFrame, notices: Mapping[str, Sequence[str]] | None
     sentences, which may name other licences; of several notices alike the most similar counts,
     for a file as for a directory. Rows that share a path are one file; a null path has no licence.
     """
-    sentences = F.filter(F.split("text", SENTENCE_END), lambda s: F.trim(s) != "")
-    speaking = (files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS_OF_LICENCE))
-                .select("path", F.size(sentences).alias("of"), F.trim("text").alias("whole"),
-                        F.explode(_passages(F.col("path"), F.col("text"))).alias("p")))
-    said = stored(speaking.select("path", "of", "p.rank", (F.trim("p.passage") == F.col("whole")).alias("all"),
-                                  F.md5("p.passage").alias("id"), "p.passage"))
+    speaking = files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS_OF_LICENCE))
+    said = stored(speaking.select("path", F.explode(_passages(F.col("path"), F.col("text"))).alias("p"))
+                  .select("path", "p.rank", F.md5("p.passage").alias("id"), "p.passage"))
     distinct = stored(said.groupBy("id").agg(F.first("passage").alias("passage"), F.count(F.lit(1)).alias("n")))
     nearest = match_notices(distinct, notices or known_licenses(), min_cosine)
     own = stored(said.drop("passage").join(sized(stored(nearest), max_broadcast_rows), "id").groupBy("path")
-                 .agg(F.max(F.struct("rank", "similarity", "license")).alias("own"),
-                      (F.bool_or("all") | (F.count_if(F.col("rank") == 0) >= F.max("of"))).alias("only")))
+                 .agg(F.max(F.struct("rank", "similarity", "license")).alias("own")))
 
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
-    declared = (own.where(F.col("only") | F.col("path").rlike(LICENCE_FILE)).groupBy(directory.alias("above"))
+    declared = (own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(directory.alias("above"))
                 .agg(F.max(F.struct("own.similarity", "own.license", "path")).alias("by")))
     parts = F.filter(F.split("directory", "/"), lambda p: p != "")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))

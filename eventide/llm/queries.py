@@ -66,7 +66,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence of every document, each source being a directory of its documents."""
+    """Licence that every document states; no document is a licence file, so none speaks for others of its source."""
     docs = read_corpus(spark, data_dir, "documents")
     files = docs.select(F.concat_ws("/", "source", F.coalesce(F.col("doc_id").cast("string"), F.lit("unnamed"))).alias("path"), "text")
     return scan_licenses(files).select(F.regexp_extract("path", r"(?:^|/)(\d+)$", 1).try_cast("long").alias("doc_id"), "*")

@@ -1,8 +1,11 @@
 """Licences of a small tree of files, made up for the test."""
 
+import math
+import re
 import textwrap
+from collections import Counter
 
-from eventide.llm.licenses import HEADERS, known_licenses, scan_licenses
+from eventide.llm.licenses import HEADERS, known_licenses, match_notices, scan_licenses
 
 
 def scan(spark, rows):
@@ -30,8 +33,8 @@ def test_notices_and_nearest_directory(spark):
         ("lib/x/deep/er/c.txt", "Apache-2.0", "inherited", "lib/x/COPYING.txt"),
         ("lib/xy/d.txt", "MIT", "inherited", "LICENSE"),
         ("lib/y/only", "GPL-3.0", "notice", "lib/y/only"),
-        ("lib/y/e.txt", "GPL-3.0", "inherited", "lib/y/only"),
-        ("lib/y/e.txt", "GPL-3.0", "inherited", "lib/y/only"),
+        ("lib/y/e.txt", "MIT", "inherited", "LICENSE"),  # a mere neighbour's notice says nothing of it
+        ("lib/y/e.txt", "MIT", "inherited", "LICENSE"),
         (None, None, None, None)], key=repr)
 
 
@@ -52,3 +55,26 @@ def test_full_texts_and_wrapped_headers(spark):
         ("src/c.c", "int other;")])}
     assert found == {**{f"{n}/{f}": n for n in named for f in ("LICENSE", "code.c")},
                      "src/a.py": "Apache-2.0", "src/b.c": "MIT", "src/c.c": None}
+
+
+def test_cosine_against_plain_vectors(spark):
+    """Similarities of made-up passages equal TF-IDF cosines worked out word by word."""
+    notices = {"A": ["licence of kind alpha for all"], "B": ["beta licence, only for some of us"]}
+    rows = ["licence of kind alpha", "licence for some", "a licence of beta kind for us", "licence licence of alpha"]
+    df = spark.createDataFrame([(str(i), t, 1 + i % 2) for i, t in enumerate(rows)], "id string, passage string, n long")
+    words = [Counter(re.findall(r"\w+", t)) for t in rows]
+    total = sum(1 + i % 2 for i in range(len(rows)))
+    frequent = Counter({w: sum(1 + i % 2 for i, c in enumerate(words) if w in c) for c in words for w in c})
+
+    def vector(counts):
+        weights = {w: (1 + math.log(n)) * (math.log((1 + total) / (1 + frequent[w])) + 1) for w, n in counts.items()}
+        size = math.sqrt(sum(x * x for x in weights.values()))
+        return {w: x / size for w, x in weights.items()}
+
+    want = {}
+    for i, counts in enumerate(words):
+        near = [(sum(x * vector(Counter(re.findall(r"\w+", t))).get(w, 0) for w, x in vector(counts).items()), n) for n, (t,) in notices.items()]
+        want[str(i)] = max(near)
+    found = {r["id"]: (r["similarity"], r["license"]) for r in match_notices(df, notices, 0.0).collect()}
+    assert found.keys() == want.keys()
+    assert all(abs(found[i][0] - s) < 1e-6 and found[i][1] == n for i, (s, n) in want.items())
