@@ -39,7 +39,7 @@ from tokenizers import Tokenizer
 from .packing import pack, unpack
 from .tables import sized, stored
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 FILE_SCHEMA = ("shard int, block int, first long, doc_ids array<long>, lengths array<long>, "
                "first_words array<long>, words binary, escaped binary")
 
@@ -57,7 +57,7 @@ class CachingEncoder:
     PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+| ?[0-9]+| ?[^\sA-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|\s+(?!\S)|\s+")
     PLAIN = re.compile(r"[\n!-~\u00c0-\u024f]+")
     FIRST = "\U0010ffff"  # before the first part of a text, which has no space before it
-    MOST_CHARACTERS = 1 << 25
+    MOST_CHARACTERS = 9_000_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
