@@ -18,7 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +32,30 @@ from .tables import stored
 RANKED_SHARE = 100_000
 
 
+def _line_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Words of each line in lower case, the number of the line of each word, and the lines of each text."""
+    lines = pc.split_pattern(pc.utf8_lower(texts.cast(pa.large_string())), "\n")
+    words = pc.utf8_split_whitespace(lines.flatten())
+    return words.flatten(), np.repeat(np.arange(len(words)), np.diff(words.offsets)), lines
+
+
 def frequent_words(docs: DataFrame) -> dict[str, int]:
-    """The place of each frequent word of ``text``, from the least to the most frequent."""
-    counts = stored(docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-                    .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.where(F.col("n") > total / RANKED_SHARE).orderBy("n", "word").select("word").collect()
+    """The place of each frequent word of ``text``, from the least to the most frequent.
+
+    A word that makes up some share of all words does so in one batch of texts at least, so
+    only words that are frequent in their batch leave it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _line_words(batch["text"])[0]
+            found = pc.value_counts(words)
+            frequent = found.filter(pc.greater(found.field("counts"), len(words) / RANKED_SHARE))
+            yield pa.RecordBatch.from_arrays([frequent.field("values").cast(pa.string()), frequent.field("counts")], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([len(words)], pa.int64())], ["word", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
+    top = counts.where((F.col("word") != "") & (F.col("n") > total / RANKED_SHARE)).orderBy("n", "word").select("word").collect()
     return {row["word"]: place for place, row in enumerate(top)}
 
 
@@ -45,15 +65,24 @@ def _split_lines(ranked: Mapping[str, int]):
         place = ranked.get(word)
         return place if place is not None else ~(xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1)
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                part = batch.iloc[start:start + 64]
-                rows = [(row, doc_id, number, sorted(set(map(code, words))))
-                        for row, doc_id, text in zip(part["row"], part["doc_id"].astype("Int64"), part["text"])
-                        for number, line in enumerate(text.split("\n")) if (words := line.lower().split())]
-                found = pd.DataFrame(rows, columns=["row", "doc_id", "line", "words"])
-                yield found.astype({"row": "int64", "doc_id": "Int64", "line": "int32"})
+            words, line, lines = _line_words(batch["text"])
+            coded = words.dictionary_encode()
+            distinct = coded.dictionary.to_pylist()
+            codes = np.fromiter(map(code, distinct), dtype=np.int64, count=len(distinct))[coded.indices.to_numpy()]
+            real = ~np.isin(coded.indices.to_numpy(), [i for i, word in enumerate(distinct) if not word])
+            codes, line = codes[real], line[real]
+            order = np.lexsort((codes, line))
+            codes, line = codes[order], line[order]
+            new = np.append(True, (codes[1:] != codes[:-1]) | (line[1:] != line[:-1]))[:len(codes)]
+            codes, line = codes[new], line[new]
+            begin = np.flatnonzero(np.append(True, line[1:] != line[:-1])[:len(line)])
+            held, first = line[begin], lines.offsets.to_numpy()
+            text = np.searchsorted(first, held, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].take(pa.array(text)), batch["doc_id"].take(pa.array(text)), pa.array((held - first[text]).astype(np.int32)),
+                 pa.ListArray.from_arrays(np.append(begin, len(codes)).astype(np.int32), codes)], ["row", "doc_id", "line", "words"])
     return split
 
 
@@ -110,7 +139,7 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", _row_key())
     full = texts.where("text <> ''")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line")
-    lines = stored(full.mapInPandas(_split_lines(frequent_words(full)), "row long, doc_id long, line int, words array<long>")
+    lines = stored(full.mapInArrow(_split_lines(frequent_words(full)), "row long, doc_id long, line int, words array<long>")
                    .withColumn("id", F.struct(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(1), "words").alias("y")))
                    .withColumn("place", place).drop("doc_id"))
     sets = stored(lines.groupBy("id").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("words").alias("words"))
