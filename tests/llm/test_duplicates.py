@@ -4,12 +4,15 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from eventide.llm.contamination import contained_items
-from eventide.llm.exact_copies import exact_copies
+from eventide.llm.exact_copies import exact_copies, mark_suspects
 from eventide.llm.simhash import fingerprint_links, near_duplicates
 from eventide.llm.links import components
+from eventide.llm.tables import stored
 from tests.llm.samples import odd_rows, table
 
 
@@ -23,11 +26,23 @@ def test_exact_copies(spark):
         keep = max((i for i in ids if i is not None), default=None)
         want += [(i, keep, len(ids), i == keep, hashlib.sha256(t.encode()).hexdigest()) for i in ids]
     assert sorted(map(tuple, exact_copies(table(spark, rows)).collect()), key=repr) == sorted(want, key=repr)
-    small_filter = exact_copies(table(spark, rows), max_filter_bytes=1)
-    assert sorted(map(tuple, small_filter.collect()), key=repr) == sorted(want, key=repr)
+    in_passes = exact_copies(table(spark, rows), max_filter_bytes=8)
+    assert sorted(map(tuple, in_passes.collect()), key=repr) == sorted(want, key=repr)
     assert exact_copies(table(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 1 << 9])
+def test_suspects_hold_all_repeated_digests(spark, max_filter_bytes):
+    ids = [*range(2000), *range(0, 2000, 10), *[7] * 500]
+    digests = (spark.createDataFrame([(i,) for i in ids], "doc_id long").repartition(5)
+               .withColumn("digest", F.unhex(F.sha2(F.col("doc_id").cast("string"), 256))))
+    found = mark_suspects(stored(digests), max_filter_bytes).groupBy("doc_id", "suspect").count().collect()
+    repeated = {*range(0, 2000, 10), 7}
+    assert sum(r["count"] for r in found) == len(ids) and len(found) == 2000
+    suspects = {r.doc_id for r in found if r.suspect}
+    assert repeated <= suspects and len(suspects - repeated) < 200
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
