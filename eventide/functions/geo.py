@@ -132,6 +132,12 @@ def grid_cell(lon: str | Column, lat: str | Column) -> Column:
     return F.when(ok, cell.cast("int"))
 
 
+def city_zone(cell: str | Column) -> Column:
+    """Zone of a grid cell in the city: a square of 10 x 10 cells, numbered like the cells."""
+    width = GRID_COLUMNS // 10
+    return (F.floor(_c(cell) % GRID_COLUMNS / 10) + width * F.floor(_c(cell) / (GRID_COLUMNS * 10))).cast("int")
+
+
 def cell_center_lon(cell: str | Column) -> Column:
     """Longitude of a cell's centre, as float: ``-(74.05 - x*0.0014 - 0.0007)``."""
     x = (_c(cell) % F.lit(GRID_COLUMNS)).cast("double")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.geo import city_zone
 from ..functions.time import MICROS_PER_HOUR
 from .rides import city_pickups
 
@@ -16,8 +17,7 @@ FIRST_HOUR = dt.datetime(2026, 3, 24, tzinfo=dt.timezone.utc)
 
 def zone_pickups(rides: DataFrame) -> DataFrame:
     """Distinct rides picked up per ``zone`` (10 x 10 grid cells) and ``hour`` (since the epoch)."""
-    zone = (F.floor(F.col("cell") % 250 / 10) + 25 * F.floor(F.col("cell") / 2500)).cast("int")
-    return (city_pickups(rides).select(zone.alias("zone"), F.floor(F.unix_micros("start_time") / MICROS_PER_HOUR).alias("hour"), "ride_id")
+    return (city_pickups(rides).select(city_zone("cell").alias("zone"), F.floor(F.unix_micros("start_time") / MICROS_PER_HOUR).alias("hour"), "ride_id")
             .distinct().groupBy("zone", "hour").agg(F.count("ride_id").alias("pickups")))
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import fares as ops
+from ..operators import fares as ops, ledger
+from ..session import checkpoint_dir
 from ..sources import read_fares
+from .sql_fragments import utc_date, valid
 
 
 def hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,13 @@ def earnings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.earnings_report(read_fares(spark, data_dir))
 
 
+def fare_ledger_job(spark: SparkSession, data_dir: str, path: str | None = None, batch: int = 0) -> DataFrame:
+    """Book all fares and corrections on the day they arrived, in the ledger at ``path`` (a new one by default), and read it."""
+    path = path or f"{checkpoint_dir(spark)}/fare-ledger-{uuid.uuid4().hex}"
+    ledger.book(read_fares(spark, data_dir), path, batch)
+    return ledger.read_ledger(spark, path)
+
+
 def running_hourly_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver-hour total with the hour's leader so far in driver-id order."""
     return ops.running_hourly_leader(read_fares(spark, data_dir))
@@ -108,6 +119,14 @@ SELECT make_timestamp(epoch_us(start_time) // 3600000000 * 3600000000) AS hour_s
 FROM taxi_fares GROUP BY 1, 2
 """
 
+FARE_LEDGER_SQL = f"""
+SELECT ride_id, CAST(row_number() OVER w AS INTEGER) AS entry, booked_at, {utc_date('booked_at')} AS booked_day,
+       (cents - coalesce(lag(cents) OVER w, 0)) / 100::DOUBLE AS amount
+FROM (SELECT ride_id, ingest_time AS booked_at, CAST(round(max(CAST(total_fare AS DOUBLE)) * 100) AS BIGINT) AS cents
+      FROM taxi_fares WHERE {valid('total_fare')} GROUP BY ride_id, ingest_time)
+WINDOW w AS (PARTITION BY ride_id ORDER BY booked_at)
+"""
+
 EARNINGS_REPORT_SQL = """
 WITH v AS (SELECT *, rank() OVER (PARTITION BY ride_id ORDER BY ingest_time DESC) AS version FROM taxi_fares),
 f AS (SELECT ride_id, CAST(make_timestamp(epoch_us(max(start_time))) AS DATE) AS day, max(driver_id) AS driver_id,

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, export, forecast, matching, occupancy, rides as ops, timelines
+from ..operators import approx, export, forecast, matching, occupancy, release, rides as ops, timelines
+from ..session import checkpoint_dir
 from ..sources import read_fares, read_rides
-from .sql_fragments import (RIDE_IN_BOX, cell, d, event_time, hour_start, in_box, valid,
-                            whole_minutes, whole_seconds)
+from .sql_fragments import (RIDE_IN_BOX, cell, d, event_time, hour_start, in_box, utc_date, valid,
+                            whole_minutes, whole_seconds, zone)
 
 
 def ride_cleansing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +177,19 @@ def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(read_rides(spark, data_dir))
 
 
+def trip_release_job(spark: SparkSession, data_dir: str, min_drivers: int = 5, path: str | None = None) -> DataFrame:
+    """Trips as open data, coarsened until each published row rests on several drivers.
+
+    The release is written to ``path`` (a new folder by default) and read back; the number of trips
+    withheld is logged.
+    """
+    path = path or f"{checkpoint_dir(spark)}/trip-release-{uuid.uuid4().hex}"
+    published, withheld = release.release_trips(read_rides(spark, data_dir), min_drivers)
+    published.write.parquet(path)
+    logging.getLogger(__name__).warning("trips withheld: %d", withheld)
+    return spark.read.schema(published.schema).parquet(path)
+
+
 def fleet_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied time, taxis in use and the most rides at once, hour by hour."""
     return occupancy.fleet_occupancy_hourly(read_rides(spark, data_dir))
@@ -376,6 +393,38 @@ WITH r AS (SELECT * FROM (
   WHERE end_time > start_time)
 """
 
+def _released(level: int, source: str, told: str) -> str:
+    """One level of the release, and the trips that it leaves for the next."""
+    return f"""
+g{level} AS (SELECT {told}, count(DISTINCT driver_id) AS drivers, count(*) AS trips, avg(minutes) AS avg_minutes FROM {source} GROUP BY {told}),
+left{level} AS (SELECT * FROM {source} SEMI JOIN (FROM g{level} WHERE drivers < 5) USING ({told}))"""
+
+
+TRIP_RELEASE_SQL = f"""
+WITH ends AS (
+  SELECT ride_id, ingest_time, start_time, end_time, {zone('start_lon', 'start_lat')} AS start_zone, {zone('end_lon', 'end_lat')} AS end_zone, driver_id
+  FROM taxi_rides WHERE NOT is_start AND end_time IS NOT NULL AND {RIDE_IN_BOX}),
+trips AS (
+  SELECT DISTINCT ON (ride_id) *, {utc_date('start_time')} AS day, (epoch_us(end_time) - epoch_us(start_time)) / 60000000 AS minutes
+  FROM ends ORDER BY ride_id, ingest_time DESC, start_time DESC, end_time DESC, start_zone DESC, end_zone DESC, driver_id DESC),
+{_released(1, 'trips', 'start_zone, end_zone, day')}, {_released(2, 'left1', 'start_zone, end_zone')}, {_released(3, 'left2', 'start_zone')}
+SELECT 1 AS level, start_zone, end_zone, day, trips, avg_minutes FROM g1 WHERE drivers >= 5
+UNION ALL SELECT 2, start_zone, end_zone, NULL, trips, avg_minutes FROM g2 WHERE drivers >= 5
+UNION ALL SELECT 3, start_zone, NULL, NULL, trips, avg_minutes FROM g3 WHERE drivers >= 5
+"""
+
+#: Each event falls into three half hours.
+ZONE_BALANCE_SQL = f"""
+WITH seen AS (
+  SELECT ride_id, is_start, {event_time()} AS happened, CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon,
+         CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat FROM taxi_rides),
+held AS (
+  SELECT ride_id, is_start, {zone('lon', 'lat')} AS zone, make_timestamp((epoch_us(happened) // 600000000 - back) * 600000000) AS window_start
+  FROM seen, (VALUES (0), (1), (2)) AS steps(back) WHERE happened IS NOT NULL AND {in_box('lon', 'lat')})
+SELECT window_start, zone, count(DISTINCT ride_id) FILTER (WHERE is_start) AS pickups, count(DISTINCT ride_id) FILTER (WHERE NOT is_start) AS dropoffs
+FROM held GROUP BY window_start, zone
+"""
+
 DOUBLE_BOOKED_TAXIS_SQL = _FINISHED_RIDES + """
 SELECT a.ride_id, a.taxi_id, a.driver_id, a.start_time, a.end_time, count(*) AS overlaps
 FROM r a JOIN r b ON a.taxi_id IS NOT DISTINCT FROM b.taxi_id AND a.ride_id IS DISTINCT FROM b.ride_id

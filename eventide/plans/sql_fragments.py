@@ -32,6 +32,12 @@ def cell(lon: str, lat: str) -> str:
             f"250 * floor((41.0::DOUBLE - {d(lat)}) / 0.00125::DOUBLE) AS INTEGER) END")
 
 
+def zone(lon: str, lat: str) -> str:
+    """Zone of a point in the city: 10 x 10 grid cells."""
+    return (f"CAST(floor(floor((74.05::DOUBLE - abs({d(lon)})) / 0.0014::DOUBLE) / 10) + "
+            f"25 * floor(floor((41.0::DOUBLE - {d(lat)}) / 0.00125::DOUBLE) / 10) AS INTEGER)")
+
+
 def hour_start(ts: str) -> str:
     return f"make_timestamp(epoch_us({ts}) - (epoch_us({ts}) % 3600000000 + 3600000000) % 3600000000)"
 

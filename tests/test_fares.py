@@ -4,6 +4,7 @@ from eventide.plans import fares as plans
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (plans.fare_ledger_job, plans.FARE_LEDGER_SQL),
     (plans.earnings_report, plans.EARNINGS_REPORT_SQL),
     (plans.hourly_tips, plans.HOURLY_TIPS_SQL),
     (plans.hourly_tips_job, plans.HOURLY_MAX_TIPS_SQL),

@@ -6,6 +6,7 @@ from eventide.plans import rides as plans
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (plans.trip_release_job, plans.TRIP_RELEASE_SQL),
     (plans.double_booked_taxis, plans.DOUBLE_BOOKED_TAXIS_SQL),
     (plans.fleet_occupancy_hourly, plans.FLEET_OCCUPANCY_HOURLY_SQL),
     (plans.ride_cleansing_job, plans.RIDE_CLEANSING_SQL),
