@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, export, forecast, matching, occupancy, release, rides as ops, timelines
+from ..operators import approx, export, forecast, matching, occupancy, pooling, release, rides as ops, timelines
 from ..session import checkpoint_dir
 from ..sources import read_fares, read_rides
 from .sql_fragments import (RIDE_IN_BOX, cell, d, event_time, hour_start, in_box, utc_date, valid,
@@ -177,6 +177,11 @@ def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(read_rides(spark, data_dir))
 
 
+def ride_pooling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of rides that could have shared one taxi, each ride in one pair at most."""
+    return pooling.pool_rides(read_rides(spark, data_dir))
+
+
 def trip_release_job(spark: SparkSession, data_dir: str, min_drivers: int = 5, path: str | None = None) -> DataFrame:
     """Trips as open data, coarsened until each published row rests on several drivers.
 
