@@ -48,5 +48,18 @@ def test_matches_all_strings(spark, monkeypatch, chunk_bytes):
         assert r.n_bytes - len(r.kept) == sum(e - s for s, e in zip(r.starts, r.ends))
 
 
+def test_only_pieces_seen_twice_are_named_in_full():
+    rng = random.Random(5)
+    texts = [prose(rng, 400).encode(), rng.randbytes(20_000).replace(b"\xff", b"x")]
+    chunk = repeats.Chunk([1, 2], [len(t) for t in texts], b"".join(texts))
+    asked = chunk.places(3)
+    assert sum(len(p) for _, p in asked) <= 4 * chunk.cover.sum()
+    alone = {k: bytes(-(-len(p) // 32)) for k, p in asked}
+    begin = chunk.begin[1]
+    assert not (chunk.suspects(3, alone).at >= begin).any()
+    everywhere = {k: b"\xff" * len(p) for k, p in alone.items()}
+    assert len(chunk.suspects(3, everywhere).at) == chunk.cover.sum()
+
+
 def test_empty_table(spark):
     assert repeats.repeated_passages(table(spark, [])).collect() == []
