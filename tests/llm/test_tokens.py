@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -51,6 +52,19 @@ def test_encoder_equals_the_tokenizer_on_odd_characters():
     assert [list(ids) for ids in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_known_words_take_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder, rng = CachingEncoder(f.read()), random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=10)) for _ in range(50_000)]
+    tracemalloc.start()
+    try:
+        encoder.encode([" ".join(words)])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 400 * len(words)
+
+
 def test_piece_counts_equal_the_tokenizer():
     rng = random.Random(5)
     pieces = sorted({"".join(rng.choices("abc" + SPACE, k=rng.randint(2, 4))) for _ in range(60)})
