@@ -2,7 +2,9 @@
 
 import random
 
-from eventide.llm.lines import drop_repeated_lines
+import numpy as np
+
+from eventide.llm.lines import drop_repeated_lines, prefix_keys
 from tests.llm.samples import odd_rows, prose, table
 
 
@@ -44,3 +46,18 @@ def test_rows_without_id_come_last(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(table(spark, [])).collect() == []
+
+
+def test_only_similar_lines_share_keys():
+    """Made-up lines of 40 frequent words each: single words are common to many, groups of words are not."""
+    rng = np.random.default_rng(5)
+    lines = [rng.choice(400, 40, replace=False) for _ in range(1000)]
+    near = [np.append(line[4:], np.arange(500, 504)) for line in lines]
+    words = np.concatenate(lines + near)
+    keys, sets = prefix_keys(words, np.full(2000, 40), 1000, 0.8)
+    held = {}
+    for key, place in zip(keys.tolist(), sets.tolist()):
+        held.setdefault(key, set()).add(place)
+    together = {(a, b) for places in held.values() for a in places for b in places if a < b}
+    assert {(i, i + 1000) for i in range(1000)} <= together
+    assert len(together) < 100_000  # of two million pairs, nearly all of which share a word
