@@ -8,7 +8,12 @@ Lineage is cut with reliable checkpoints in the session's checkpoint folder.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,10 @@ from ..functions.geo import grid_cell
 from ..session import checkpoint_dir
 from .rides import finished_city_rides
 
+#: Links of a graph that one task holds as arrays, about; 24 bytes each.
+LINKS_PER_BLOCK = 250_000
+
+
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
     """Materialise a round's table in the checkpoint folder, cutting its lineage.
 
@@ -80,95 +89,146 @@ def cell_flow_graph(rides: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.count_distinct("ride_id").alias("w")))
 
 
+def _blocks(edges: DataFrame, parts: int) -> RDD:
+    """The links of ``edges`` as arrays, one block for each of ``parts`` groups of source nodes.
+
+    A block has its nodes, sorted; for each link the place of its source, its share of the
+    source's weight and the place of its target among ``targets``; and where the targets of
+    each block begin. Nodes are dealt to blocks by their id.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            src, dst, w = (column.to_numpy() for column in batch.columns)
+            for block in range(parts):
+                mine = src % parts == block
+                named = np.unique(dst[dst % parts == block])
+                yield pa.RecordBatch.from_pydict({"block": [block], "src": [src[mine].tobytes()], "dst": [dst[mine].tobytes()],
+                                                  "w": [w[mine].tobytes()], "named": [named.tobytes()]})
+
+    def build(pieces: Iterable[tuple]) -> tuple:
+        src, dst, w, named = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*pieces), (np.int64, np.int64, float, np.int64)))
+        nodes = np.unique(np.concatenate([src, named]))
+        source = np.searchsorted(nodes, src)
+        total = np.bincount(source, w, len(nodes))[source]
+        share = np.divide(w, total, out=np.zeros(len(w)), where=total > 0)
+        targets, target = np.unique(dst, return_inverse=True)
+        order = np.argsort(targets % parts, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        borders = np.searchsorted(targets[order] % parts, np.arange(parts + 1))
+        return nodes, source, share, place[target], targets[order], borders
+
+    return (edges.mapInArrow(deal, "block long, src binary, dst binary, w binary, named binary").rdd
+            .map(lambda row: (row[0], tuple(row[1:]))).groupByKey(parts).map(lambda block: (block[0], build(block[1]))).partitionBy(parts))
+
+
+def _combination(products: np.ndarray) -> np.ndarray | None:
+    """Weights, summing to 1, under which successive changes cancel best; ``products`` are their dot products."""
+    scale = 1.0 / np.sqrt(np.diag(products))
+    weights = np.linalg.lstsq(products * np.outer(scale, scale), scale, rcond=1e-13)[0] * scale
+    return weights / weights.sum() if weights.sum() > 0 else None
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_rounds: int = 5000, rounds_per_check: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph with dangling nodes.
 
     ``edges`` has ``src``, ``dst`` and weight ``w``. Nodes are the ids
-    occurring as src or dst. The result solves ``rank(b) = (1-d)/N + d *
+    occurring as src or dst; links with a null end are left out. The result solves ``rank(b) = (1-d)/N + d *
     (sum_a rank(a) w(a,b)/W(a) + dangling/N)``, where ``dangling`` is the rank
     held by nodes without out-edges, and sums to 1.
 
     With a uniform teleport and dangling mass spread uniformly, that solution
     is proportional to the solution of ``x = (1-d)/N + d * P^T x`` in which
     dangling mass is simply dropped (Langville and Meyer, "Deeper inside
-    PageRank", 2004). So a round only needs the edges and ``x``: the edge
-    table and ``x`` are cached and hash-partitioned alike, so a round shuffles
-    only the partial sums by destination. Rounds are chained
-    ``rounds_per_check`` at a time; between chunks the remaining error along
-    the slowest direction is removed by extrapolation (Aitken's method with
-    the measured contraction ratio), which cuts the rounds needed several
-    fold. The run stops when the L1 change of a plain round is below ``tol``
-    relative to the total of ``x`` -- a bound on the error that holds
-    whatever vector the round started from -- and the ranks are ``x`` scaled
-    to sum 1.
+    PageRank", 2004). So a round only needs the links and ``x``. Both are kept as
+    arrays in blocks of nodes, as many as the number of links asks for; the links
+    stay where they are, and a round is one shuffle of partial sums by
+    destination. ``rounds_per_check`` rounds run as one job. The next ones start
+    from the combination of their results whose changes cancel best (reduced rank
+    extrapolation), which saves rounds. The run stops when the L1 change of a
+    plain round is below ``tol`` relative to the total of ``x`` -- a bound on the
+    error that holds whatever vector the round started from -- and the ranks are
+    ``x`` scaled to sum 1.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    edges = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"),
-                         F.col("w").cast("double").alias("w")).checkpoint(eager=True)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    # Nodes and links are hash-partitioned alike and cached (a cache keeps its
-    # partitioning, a checkpoint does not), so a round's joins need no exchange:
-    # only the partial sums by destination are shuffled.
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct().repartition(parts, "node").cache())
-    n = nodes.count()
-    links = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-             .repartition(parts, "src").cache())
-    links.count()
-    teleport = (1.0 - damping) / n
-
-    def step(x: DataFrame) -> DataFrame:
-        current = x.select(F.col("node").alias("src"), "x").hint("shuffle_hash")
-        inflow = (links.join(current, "src")
-                  .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("inflow")))
-        return (nodes.join(inflow.withColumnRenamed("dst", "node").hint("shuffle_hash"), "node", "left")
-                .select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                        .alias("x")))
-
-    x = nodes.withColumn("x", F.lit(1.0 / n))
-    done = 0
-    last_delta = None
-    held: list[DataFrame] = []
+    edges = (edges.where("src is not null and dst is not null")
+             .select(F.col("src").cast("long"), F.col("dst").cast("long"), F.coalesce(F.col("w").cast("double"), F.lit(0.0)).alias("w"))
+             .checkpoint(eager=True))
+    parts = edges.count() // LINKS_PER_BLOCK + 1
+    links = _blocks(edges, parts).persist(StorageLevel.MEMORY_AND_DISK)
+    n = links.map(lambda block: len(block[1][0])).sum()
+    teleport = (1.0 - damping) / max(n, 1)
+
+    def received(records: Iterable[tuple], started: bool) -> Iterator[tuple]:
+        """Each block with its links and its ``x`` after every round so far."""
+        blocks, held, sums = {}, {}, defaultdict(list)
+        for block, value in records:
+            if len(value) == 6:
+                blocks[block] = value
+            elif len(value) == 1:
+                held[block] = value[0]
+            else:
+                sums[block].append(value)
+        for block, value in blocks.items():
+            x = held[block] if held else np.full((1, len(value[0])), 1.0 / n)
+            if started:
+                inflow = np.zeros(len(value[0]))
+                for targets, flow in sums[block]:
+                    inflow[np.searchsorted(value[0], targets)] += flow
+                x = np.vstack([x, teleport + damping * inflow])
+            yield block, value, x
+
+    def send(started: bool):
+        def run(records: Iterable[tuple]) -> Iterator[tuple]:
+            for block, (_, source, share, target, targets, borders), x in received(records, started):
+                yield block, (x,)
+                flow = np.bincount(target, x[-1][source] * share, len(targets))
+                for to in np.flatnonzero(np.diff(borders)).tolist():
+                    part = slice(borders[to], borders[to + 1])
+                    yield to, (targets[part], flow[part])
+        return run
+
+    def changes(block: tuple) -> np.ndarray:
+        """The dot products of the rounds' changes, then the last change and the total of ``x``."""
+        x = block[1][0]
+        change = np.diff(x, axis=0)
+        return np.append(change @ change.T, [np.abs(change[-1]).sum(), x[-1].sum()])
+
+    done, last_delta, x, start = 0, np.inf, None, links
     while True:
-        for _ in range(rounds_per_check - 1):
-            x = step(x)
-        # The chunk is cut from its lineage by a checkpoint, re-partitioned (a
-        # checkpoint forgets its partitioning) and cached; the last round is
-        # cached too, so the change between them is measured without recomputing.
-        previous = x.checkpoint(eager=True).repartition(parts, "node").cache()
-        previous.count()
-        x = step(previous).cache()
-        x.count()
-        for df in held:
-            df.unpersist()
-        held = [previous, x]
+        for i in range(rounds_per_check):
+            sent = start.mapPartitions(send(i > 0)).partitionBy(parts)
+            start = links.union(sent)
+        previous, x = x, start.mapPartitions(lambda records: ((block, (x,)) for block, _, x in received(records, True)), True)
+        x.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        *products, delta, total = x.map(changes).fold(np.zeros(rounds_per_check ** 2 + 2), np.add)
+        if previous:
+            previous.unpersist()
         done += rounds_per_check
-        pair = x.join(previous.select("node", F.col("x").alias("_prev")), "node")
-        delta, total = pair.agg(F.sum(F.abs(F.col("x") - F.col("_prev"))), F.sum("x")).first()
-        if delta < tol * total:
+        if delta <= tol * total:
             logging.getLogger(__name__).info("PageRank settled after %d rounds", done)
             break
         if done >= max_rounds:
             raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
-        # Aitken-style extrapolation along the slowest decaying direction: with the
-        # per-round contraction ratio r measured between checks, the remaining
-        # error is about (x - x_prev) * r / (1 - r). The stopping test above is
-        # always made on a plain round, so it bounds the error whatever the start.
-        if last_delta is not None and 0.0 < delta < last_delta:
-            ratio = (delta / last_delta) ** (1.0 / rounds_per_check)
-            if ratio < damping:
-                gain = ratio / (1.0 - ratio)
-                x = (pair.select("node", (F.col("x") + F.lit(gain) * (F.col("x") - F.col("_prev"))).alias("x"))
-                     .checkpoint(eager=True).repartition(parts, "node").cache())
-                x.count()
-                held.append(x)
+        # The stopping test above is always made on a plain round, so it bounds the error whatever the start.
+        weights = _combination(np.reshape(products, (rounds_per_check, -1))) if delta < last_delta else None
+        if weights is None:
+            weights = np.eye(rounds_per_check)[-1]
+        # Dealt anew, though to the same places: links and shuffled records unite without another pass over the links.
+        start = links.union(x.map(lambda block, weights=weights: (block[0], ((weights @ block[1][0][1:])[None],))).partitionBy(parts))
         last_delta = delta
-    ranks = x.select("node", (F.col("x") / F.lit(total)).alias("rank")).checkpoint(eager=True)
-    for df in held + [nodes, links]:
-        df.unpersist()
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for nodes, x in zip(*(column.to_pylist() for column in batch.columns)):
+                yield pa.RecordBatch.from_pydict({"node": np.frombuffer(nodes, np.int64), "rank": np.frombuffer(x) / total})
+
+    packed = links.join(x, parts).map(lambda block: (block[1][0][0].tobytes(), block[1][1][0][-1].tobytes()))
+    ranks = spark.createDataFrame(packed, "nodes binary, x binary").mapInArrow(rows, "node long, rank double").checkpoint(eager=True)
+    x.unpersist()
+    links.unpersist()
     return ranks
 
 

@@ -5,6 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from eventide.operators import graph
 from eventide.operators.graph import driver_taxi_components, pagerank
 from eventide.plans import graphs
 from tests.oracle import duck
@@ -40,6 +41,26 @@ def test_pagerank_small_graph_with_dangling_nodes(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_over_many_blocks_runs_few_jobs(spark, monkeypatch):
+    """Made-up links, some repeated, in seven blocks; jobs may not grow with the rounds."""
+    rng = np.random.default_rng(4)
+    edges = [(int(a), int(b), int(w)) for a, b, w in zip(rng.integers(-50, 300, 900), rng.integers(0, 400, 900), rng.integers(1, 5, 900))]
+    monkeypatch.setattr(graph, "LINKS_PER_BLOCK", 150)
+    df = spark.createDataFrame(edges + [(1, None, 1)], "src long, dst long, w long")
+    spark.sparkContext.setJobGroup("many-blocks", "")
+    got = {r["node"]: r["rank"] for r in pagerank(df).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many-blocks")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    want = numpy_pagerank(*zip(*edges))
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) / want[k] for k in want) < 1e-7
+    assert len(jobs) < 40
+
+
+def test_pagerank_without_links(spark):
+    assert pagerank(spark.createDataFrame([], "src long, dst long, w long")).collect() == []
+
+
 def test_cell_flow_rank_matches_numpy(spark, sf01):
     con = duck(sf01)
     from eventide.plans.rides import CELL_TO_CELL_FLOWS_SQL
