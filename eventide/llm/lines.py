@@ -9,11 +9,11 @@ The set-similarity join finds such lines without comparing all pairs:
   among their first few, and only lines with a common group there are compared. Groups of
   words stay rare in a large corpus, where single words do not.
 * **Length and signature.** Pairs whose sizes rule out enough overlap are skipped, as are
-  those whose 256-bit word signatures differ too much.
+  those whose 128-bit word signatures differ too much.
 * **Verification.** The words of the remaining lines are compared exactly.
 
-A line needs one earlier partner and not a list of them, so each is compared with its first
-candidate, and only lines that differ from that one with all others.
+A line needs one earlier partner and not a list of them, so each is compared with the earliest
+line of each of its keys, and only lines that differ from those with all others.
 """
 
 from __future__ import annotations
@@ -111,8 +111,8 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
     return np.array([row["word"] for row in top], np.int64)
 
 
-#: A set's signature: 256 bits, each turned by every word that falls on it.
-SIGNATURE = ["bits0", "bits1", "bits2", "bits3"]
+#: A set's signature: 128 bits, each turned by every word that falls on it.
+SIGNATURE = ["bits0", "bits1"]
 LINE_COLUMNS = ["row", "doc_id", "line", "words", "n", *SIGNATURE]
 
 
@@ -143,7 +143,7 @@ def _split_lines(ranked: np.ndarray):
                 once = np.append(True, (words[1:] != words[:-1]) | (number[1:] != number[:-1]))[:len(words)]
                 words, number = words[once], number[once]
                 begin = np.flatnonzero(np.append(True, number[1:] != number[:-1])[:len(number)])
-                bits = [np.bitwise_xor.reduceat(np.where(words >> 6 & 3 == i, 1 << (words & 63), 0), begin) if len(begin) else begin for i in range(4)]
+                bits = [np.bitwise_xor.reduceat(np.where(words >> 6 & 1 == i, 1 << (words & 63), 0), begin) if len(begin) else begin for i in range(len(SIGNATURE))]
                 at = np.searchsorted(known, words)
                 words = np.where(known[at] == words, np.append(order, 0)[at], words)
                 yield pa.RecordBatch.from_arrays(
@@ -233,7 +233,7 @@ def shared_keys(sets: DataFrame, ranked: int, min_similarity: float) -> DataFram
 
 
 def _similar(min_similarity: float):
-    """Of pairs with ``words`` and ``others``, keeps the ``later`` id of those that are similar enough."""
+    """Of pairs with ``words`` and ``others``, keeps the ``later`` place of those that are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [[np.frombuffer(x, np.int64) for x in batch[side].to_pylist()] for side in ("words", "others")]
@@ -244,6 +244,23 @@ def _similar(min_similarity: float):
     return check
 
 
+def candidates(later: DataFrame, earlier: DataFrame, min_similarity: float) -> DataFrame:
+    """Places, ``at``, of ``later`` and ``earlier`` sets that have a key in common and may be similar enough, by size and signature."""
+    need = F.ceil((F.col("a.n") + F.col("b.n")) * F.lit(min_similarity / (1 + min_similarity)) - F.lit(1e-9))
+    # Signatures differ in one bit at most for every word that only one of two sets has.
+    differ = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in SIGNATURE), F.lit(0))
+    may_match = ((F.col("a.key") == F.col("b.key")) & (F.col("a.at") > F.col("b.at"))
+                 & (F.least("a.n", "b.n") >= need) & (differ <= F.col("a.n") + F.col("b.n") - 2 * need))
+    return (later.alias("a").join(earlier.alias("b"), may_match)
+            .select(F.col("a.at").alias("later"), F.col("b.at").alias("earlier")))
+
+
+def first_holders(entries: DataFrame) -> DataFrame:
+    """The earliest set of every key."""
+    return (entries.groupBy("key").agg(F.min(F.struct("at", "n", *SIGNATURE)).alias("first"))
+            .select("key", "first.*"))
+
+
 def similar_to_earlier(lines: DataFrame, sets: DataFrame, ranked: int, min_similarity: float = 0.8) -> DataFrame:
     """The ``id`` of every word set for which an earlier one is similar enough.
 
@@ -251,30 +268,22 @@ def similar_to_earlier(lines: DataFrame, sets: DataFrame, ranked: int, min_simil
     once for each id, ``n``, the signature, and ``at``, by which sets are earlier or later.
     ``ranked`` is the number of frequent words.
     """
-    entries = stored(shared_keys(lines, ranked, min_similarity).join(sets.select("id", "at", "n", *SIGNATURE), "id"))
-    need = F.ceil((F.col("a.n") + F.col("b.n")) * F.lit(min_similarity / (1 + min_similarity)) - F.lit(1e-9))
-    # Signatures differ in one bit at most for every word that only one of two sets has.
-    differ = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in SIGNATURE), F.lit(0))
-    may_match = ((F.col("a.key") == F.col("b.key")) & (F.col("a.at") > F.col("b.at"))
-                 & (F.least("a.n", "b.n") >= need) & (differ <= F.col("a.n") + F.col("b.n") - 2 * need))
-
-    def candidates(later: DataFrame) -> DataFrame:
-        return (later.alias("a").join(entries.alias("b"), may_match)
-                .select(F.col("a.id").alias("later"), F.struct("b.at", "b.id").alias("earlier")))
+    entries = stored(shared_keys(lines, ranked, min_similarity).join(sets.select("id", "at", "n", *SIGNATURE), "id").drop("id"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        used = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct())
-        words = stored(lines.select("id", "words").join(sized(used, SENT_ROWS), "id", "left_semi").dropDuplicates(["id"]))
-        return stored(pairs.join(words.withColumnRenamed("id", "later"), "later")
-                      .join(words.select(F.col("id").alias("earlier"), F.col("words").alias("others")), "earlier")
+        used = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct())
+        used = stored(sets.select("at", "id").join(sized(used, SENT_ROWS), "at"))
+        words = stored(lines.select("id", "words").join(sized(used, SENT_ROWS), "id").select("at", "words").dropDuplicates(["at"]))
+        return stored(pairs.join(words.withColumnRenamed("at", "later"), "later")
+                      .join(words.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
                       .select("later", "words", "others").mapInArrow(_similar(min_similarity), "later long").distinct())
 
-    # Most sets resemble their first candidate; only the others need all of theirs.
-    first = stored(candidates(entries).groupBy("later").agg(F.min("earlier").alias("earlier")).select("later", F.col("earlier.id").alias("earlier")))
-    late = verified(first)
-    others = entries.join(first.join(late, "later", "left_anti").select(F.col("later").alias("id")), "id", "left_semi")
-    rest = verified(stored(candidates(others).select("later", F.col("earlier.id").alias("earlier")).distinct()))
-    return late.union(rest).select(F.col("later").alias("id"))
+    # Nearly all sets that go resemble the earliest holder of one of their keys, so a large
+    # group of near copies takes one pair for each key; only the other sets need all pairs.
+    late = verified(stored(candidates(entries, first_holders(entries), min_similarity).distinct()))
+    others = entries.join(late.select(F.col("later").alias("at")), "at", "left_anti")
+    rest = verified(stored(candidates(others, entries, min_similarity).distinct()))
+    return sets.join(late.union(rest).select(F.col("later").alias("at")), "at").select("id").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from eventide.llm.lines import drop_repeated_lines, prefix_keys
+from eventide.llm.lines import SIGNATURE, candidates, drop_repeated_lines, first_holders, prefix_keys
 from tests.llm.samples import odd_rows, prose, table
 
 
@@ -61,3 +61,18 @@ def test_only_similar_lines_share_keys():
     together = {(a, b) for places in held.values() for a in places for b in places if a < b}
     assert {(i, i + 1000) for i in range(1000)} <= together
     assert len(together) < 100_000  # of two million pairs, nearly all of which share a word
+
+
+def test_near_copies_are_compared_with_the_first_one_only(spark):
+    """Made-up sets that all share two keys and may all be similar."""
+    rows = [(key, i, 40, 0, 1 << i % 8) for i in range(300) for key in (1, 2)]
+    entries = spark.createDataFrame(rows, "key long, at long, n long, " + ", ".join(f"{x} long" for x in SIGNATURE))
+    found = candidates(entries, first_holders(entries), 0.8).collect()
+    assert sorted((r.later, r.earlier) for r in found) == sorted((i, 0) for i in range(1, 300) for _ in range(2))
+
+
+def test_near_copies_of_a_later_line_go_too(spark):
+    """Made-up lines, each one word further from the first: most resemble their neighbours and not the first."""
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[i:i + 20])) for i in range(40)]
+    assert {r.doc_id: r.text for r in drop_repeated_lines(table(spark, rows)).collect()} == expected(rows)
