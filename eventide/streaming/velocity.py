stream_card_velocity: less pandas work per account

Symptom: Scoring 0.7 million card payments as a stream took far more CPU time in Python than the sums need.
Evidence: Nearly all the time went into the stateful step, and there into building pandas columns for each of 33,642 accounts; the time of a payment was sent to Python twice, once as a timestamp that nothing read.
Fix: Only the time as a number is sent, and it keeps the watermark. An account's rows are sorted and returned as arrays instead of pandas columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1579 -> 1493 s, shuffle 0.48 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10847 -> 6019 s, shuffle 2.87 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 63 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -47,11 +47,13 @@ def velocity_tracker(window_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("txn_id", ignore_index=True)
+        chunks = list(chunks)
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        order = rows["txn_id"].to_numpy().argsort()
+        txn_id, at, amount = (rows[name].to_numpy()[order] for name in ("txn_id", "at", "amount"))
         history = np.frombuffer(state.get[0], dtype="<i8").reshape(-1, 3) if state.exists else np.empty((0, 3), dtype=np.int64)
-        amount = rows["amount"].to_numpy(dtype=float, na_value=np.nan)
         known = np.isfinite(amount)
-        new = np.column_stack([rows["at"].to_numpy(dtype=np.int64), np.rint(np.where(known, amount, 0) * MICRO).astype(np.int64), (amount < 1).astype(np.int64)])
+        new = np.column_stack([at.astype(np.int64), np.rint(np.where(known, amount, 0) * MICRO).astype(np.int64), (amount < 1).astype(np.int64)])
         found, history = prior_activity(history, new, window_us)
         # Later rows are not older than the watermark, so they look back no further than this.
         history = history[np.searchsorted(history[:, 0], state.getCurrentWatermarkMs() * 1000 - window_us):]
@@ -60,7 +62,7 @@ def velocity_tracker(window_us: int):
             state.setTimeoutTimestamp(max((int(history[-1, 0]) + window_us) // 1000, state.getCurrentWatermarkMs()) + 1)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame({"txn_id": rows["txn_id"], "account_id": key[0], "at": rows["at"], "amount": rows["amount"], "prior_txns": found[:, 0],
+        yield pd.DataFrame({"txn_id": txn_id, "account_id": key[0], "at": at, "amount": amount, "prior_txns": found[:, 0],
                             "prior_spend": np.round(found[:, 1] / MICRO, 2), "prior_tiny": found[:, 2]})
 
     return track
