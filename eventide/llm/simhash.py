@@ -8,9 +8,12 @@ Finding the links without comparing all pairs:
 
 * **Segments.** Each fingerprint is cut into two 32-bit segments. If two
   fingerprints differ in at most four bits, they differ in at most two bits of
-  one segment. Every fingerprint is filed under its segment and the 32 values
-  one bit away (a Hamming ball of radius one), so such a pair meets under a
-  common value. Fingerprints that meet are compared over all 64 bits.
+  the first segment or in at most one bit of the second. Every fingerprint is
+  filed under its first segment and the 32 values one bit away (a Hamming ball
+  of radius one), so a pair of the first kind meets under a common value. One
+  bit changes whether the number of ones is odd. So in the second segment only
+  odd values are filed under their ball and even ones just under themselves.
+  Fingerprints that meet are compared over all 64 bits.
 * **Large entries.** Many near copies meet in one entry. Their connections are
   found inside the entry, and each member is linked to the first one it is
   connected with, so links grow with the members and not with their square.
@@ -81,9 +84,11 @@ def _file_by_segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = batch["fingerprint"].to_numpy().view(np.uint64)
         for segment in (0, 1):
             part = (own >> np.uint64(32 * segment)) & np.uint64(0xFFFFFFFF)
-            entry = (part[:, None] ^ SEGMENT_BALL).reshape(-1) | np.uint64(segment << 32)
-            yield pd.DataFrame({"entry": entry.view(np.int64),
-                                "fingerprint": np.repeat(own, len(SEGMENT_BALL)).view(np.int64)})
+            alone = (np.bitwise_count(part) % 2 == 0) & (segment == 1)
+            for filed, ball in ((~alone, SEGMENT_BALL), (alone, SEGMENT_BALL[:1])):
+                entry = (part[filed, None] ^ ball).reshape(-1) | np.uint64(segment << 32)
+                yield pd.DataFrame({"entry": entry.view(np.int64),
+                                    "fingerprint": np.repeat(own[filed], len(ball)).view(np.int64)})
 
 
 def _first_connected(members: np.ndarray, max_distance: int) -> np.ndarray:

@@ -4,13 +4,15 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from eventide.llm.contamination import contained_items
 from eventide.llm.exact_copies import exact_copies, mark_suspects
-from eventide.llm.simhash import fingerprint_links, near_duplicates
+from eventide.llm.simhash import _file_by_segment, fingerprint_links, near_duplicates
 from eventide.llm.links import components
 from eventide.llm.tables import stored
 from tests.llm.samples import odd_rows, table
@@ -79,6 +81,21 @@ def test_near_duplicates(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 
 
+def test_near_fingerprints_meet_in_few_entries():
+    """All ways to share up to four flipped bits between the segments, on even and odd values."""
+    rng = np.random.default_rng(5)
+    for flips in range(5):
+        for low in range(flips + 1):
+            for a in [0, 1 << 32, *(int(v) for v in rng.integers(1 << 62, size=40))]:
+                bits = [*rng.choice(32, low, replace=False), *(32 + rng.choice(32, flips - low, replace=False))]
+                pair = np.array([a, a ^ sum(1 << int(i) for i in bits)], dtype=np.uint64).view(np.int64)
+                filed = pd.concat(_file_by_segment(iter([pd.DataFrame({"fingerprint": pair})])))
+                first, second = (set(filed.entry[filed.fingerprint == p]) for p in pair)
+                assert first & second and {len(first), len(second)} <= {34, 66}
+    every = pd.DataFrame({"fingerprint": rng.integers(1 << 62, size=2000)})
+    assert sum(map(len, _file_by_segment(iter([every])))) < 52 * len(every)
+
+
 def test_crowded_entries_keep_all_links(spark):
     centre = 0x0123456789ABCDEF
     prints = {centre ^ (1 << a) ^ (1 << b) for a in range(0, 64, 3) for b in range(1, 64, 7)} | {centre ^ 0xFFFF << 20}
